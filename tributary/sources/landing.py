@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tributary.session import checkpoint_root
+
 LINE_COLUMNS = ["file_path", "file_name", "line_number", "full_string"]
 
 
@@ -46,24 +48,30 @@ def read_landing_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_landed_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read landed text files whole-line with their 1-based line numbers.
+    """Read landed text files whole-line with their 1-based line numbers."""
+    raw = spark.read.text(paths).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+    )
+    return read_landing_lines(number_lines(raw))
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Number text lines per file: (line, file_path, block_start) to (file_path, line_number, line).
 
     Line numbers are computed without putting a file into one task: every scan
     split counts its lines and notes its first row id, a small per-split table
     gives each split's offset within its file, and each row adds its position
     inside the split. Row ids rise by one within a task, and a split is read by
-    one task in file order, so the numbers are exact for any split size.
+    one task in file order, so the numbers are exact for any split size. The
+    numbered rows are checkpointed so that both uses of the row id see the same
+    values.
     """
-    raw = (
-        spark.read.text(paths)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
-    )
-    splits = raw.groupBy("file_path", "block_start").agg(
+    checkpoint_root(raw.sparkSession)
+    with_ids = raw.select("line", "file_path", "block_start", F.monotonically_increasing_id().alias("row_id"))
+    with_ids = with_ids.checkpoint(eager=True)
+    splits = with_ids.groupBy("file_path", "block_start").agg(
         F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("split_lines")
     )
     by_file = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
@@ -72,12 +80,11 @@ def read_landed_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     offsets = splits.withColumn(
         "lines_before", F.coalesce(F.sum("split_lines").over(by_file), F.lit(0))
     ).drop("split_lines")
-    numbered = raw.join(offsets, ["file_path", "block_start"]).select(
+    return with_ids.join(offsets, ["file_path", "block_start"]).select(
         "file_path",
         (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_number"),
         "line",
     )
-    return read_landing_lines(numbered)
 
 
 def object_lines(lines: DataFrame, object_name: str) -> DataFrame:

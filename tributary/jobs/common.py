@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,3 +20,16 @@ def tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]
     """Load the named tables of a folder, after applying the recommended session settings."""
     apply_recommended_conf(spark)
     return [read_table(spark, tables_dir, n) for n in names]
+
+
+SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+
+
+def reference_sql() -> dict[str, str]:
+    """Reference SQL (DuckDB dialect) stating what a job returns, by job name."""
+    out = {}
+    for name in sorted(os.listdir(SQL_DIR)):
+        if name.endswith(".sql"):
+            with open(os.path.join(SQL_DIR, name), encoding="utf-8") as fh:
+                out[name[:-4]] = fh.read()
+    return out

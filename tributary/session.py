@@ -10,8 +10,13 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for. AQE re-plans joins at runtime (broadcasting
 # small sides it measured, splitting skewed partitions), and timestamps are UTC.
+# Parsing landed lines costs far more CPU than their bytes suggest, so AQE may
+# coalesce shuffle partitions down to 128 KiB (instead of 1 MiB) to keep every
+# core busy on small inputs; large inputs are still sized by the 64 MiB
+# advisory partition size.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

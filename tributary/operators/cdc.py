@@ -109,6 +109,17 @@ def claim_batch(
 # ---------------------------------------------------------------------------
 
 
+def stage_for_batch(stage: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stage rows whose record key occurs in the batch; only they can affect an outcome.
+
+    A semi-join on the batch's distinct keys: when the batch is small, adaptive
+    execution broadcasts its keys and the large stage is filtered where it is
+    read, so later aggregates shuffle only the relevant rows.
+    """
+    keys = batch.where(_all_not_null(KEY)).select(*KEY).distinct()
+    return stage.join(keys, KEY, "left_semi")
+
+
 def change_facts(batch: DataFrame, stage: DataFrame) -> DataFrame:
     """Per (K, payload, deleted): the latest arrival in the batch and whether stage holds it.
 
@@ -176,6 +187,7 @@ def classify_batch(
     """
     if mode not in ("latest", "fifo"):
         raise ValueError(f"mode must be 'latest' or 'fifo', not {mode!r}")
+    stage = stage_for_batch(stage, batch)
     flagged = _with_change_facts(batch, stage)
     remaining = ~F.col("_dup") & ~F.col("_unchanged")
     flagged = flagged.join(_key_rollup(flagged, remaining), KEY, "left")
@@ -318,43 +330,55 @@ def upsert_stage(
     """Write one change per key into stage: update every row of that key and object,
     insert keys the object does not hold, never delete.
 
-    Rows of other objects bypass the join. The object's rows and the changes meet
-    in one full outer join on K.
+    The stage is split instead of full-outer-joined: rows of other keys or
+    objects pass through an anti-join on the changed keys, the object's rows
+    of changed keys are updated through an inner join, and changes whose key
+    found no row are inserted. Change sets are usually far smaller than stage,
+    so adaptive execution broadcasts them and the stage is never shuffled.
     """
     obj = F.lit(object_name)
-    others = stage.where(~F.col("object_name").eqNullSafe(obj)).select(*STAGE_COLUMNS)
-    mine = stage.where(F.col("object_name").eqNullSafe(obj)).select(*STAGE_COLUMNS).alias("s")
+    ts = F.lit(run_ts).cast("timestamp_ntz")
+    in_object = F.col("object_name").eqNullSafe(obj)
     ch = changes.select(
         *KEY,
         F.col("object_id").alias("c_object_id"),
         F.col("source_ts").alias("c_source_ts"),
         F.col("payload_json").alias("c_payload_json"),
         F.col("deleted").alias("c_deleted"),
-        F.lit(True).alias("c_hit"),
     )
-    j = mine.join(ch, KEY, "full_outer")
-    hit = F.coalesce(F.col("c_hit"), F.lit(False))
-    is_new = F.col("object_name").isNull() & hit
-    ts = F.lit(run_ts).cast("timestamp_ntz")
-
-    def upd(stage_col: str, change_col: Column) -> Column:
-        return F.when(hit, change_col).otherwise(F.col(stage_col))
-
-    merged = j.select(
+    keys = ch.select(*KEY)
+    mine = stage.where(in_object).select(*STAGE_COLUMNS)
+    untouched = stage.where(~in_object).select(*STAGE_COLUMNS).unionByName(mine.join(keys, KEY, "left_anti"))
+    touched = mine.join(ch, KEY, "inner")
+    updated = touched.select(
+        "source",
+        "object_name",
+        "object_id",
+        "table_name",
+        "table_key",
+        F.col("c_source_ts").alias("source_ts"),
+        F.col("c_payload_json").alias("payload_json"),
+        F.lit(STAGE_PENDING).alias("status"),
+        F.col("c_deleted").alias("deleted"),
+        "created_ts",
+        ts.alias("last_updated"),
+        F.lit(txn_id).cast("bigint").alias("txn_id"),
+    )
+    inserted = ch.join(mine.select(*KEY), KEY, "left_anti").select(
         "source",
-        F.when(is_new, obj).otherwise(F.col("object_name")).alias("object_name"),
-        F.when(is_new, F.col("c_object_id")).otherwise(F.col("object_id")).alias("object_id"),
+        obj.alias("object_name"),
+        F.col("c_object_id").alias("object_id"),
         "table_name",
         "table_key",
-        upd("source_ts", F.col("c_source_ts")).alias("source_ts"),
-        upd("payload_json", F.col("c_payload_json")).alias("payload_json"),
-        upd("status", F.lit(STAGE_PENDING)).alias("status"),
-        upd("deleted", F.col("c_deleted")).alias("deleted"),
-        F.when(is_new, ts).otherwise(F.col("created_ts")).alias("created_ts"),
-        upd("last_updated", ts).alias("last_updated"),
-        upd("txn_id", F.lit(txn_id).cast("bigint")).alias("txn_id"),
+        F.col("c_source_ts").alias("source_ts"),
+        F.col("c_payload_json").alias("payload_json"),
+        F.lit(STAGE_PENDING).alias("status"),
+        F.col("c_deleted").alias("deleted"),
+        ts.alias("created_ts"),
+        ts.alias("last_updated"),
+        F.lit(txn_id).cast("bigint").alias("txn_id"),
     )
-    return others.unionByName(merged)
+    return untouched.unionByName(updated).unionByName(inserted)
 
 
 def refresh_tables_present(batch: DataFrame, tables: Sequence[str]) -> list[str]:

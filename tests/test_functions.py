@@ -1,4 +1,8 @@
-"""Column functions on small rows built here, odd ones included."""
+"""Column functions on small rows built here, odd ones included.
+
+All payloads and timestamps below are made up for the test, some deliberately
+corrupted (control characters, non-ASCII letters, stray quotes and backslashes).
+"""
 
 import datetime as dt
 

@@ -109,10 +109,23 @@ def read_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read(_lines(spark, tables_dir))
 
 
+def _written(spark: SparkSession, name: str, classified: DataFrame) -> DataFrame:
+    """Classified lines written once and read back.
+
+    Accepted rows, rejects and logs all filter or group on ``load_pass``; a
+    filter over the unwritten plan would be pushed below the projection and
+    evaluate the whole two-pass parse again, so every job reads this table.
+    """
+    path = f"{new_work_dir(spark, name)}/classified"
+    classified.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _object_classified(spark: SparkSession, tables_dir: str, object_name: str) -> DataFrame:
     (repl,) = tables(spark, tables_dir, "text_replacements")
     rules = replacement_rules(repl, object_name)
-    return classify_lines(landing.object_lines(_lines(spark, tables_dir), object_name), rules, object_name)
+    lines = landing.object_lines(_lines(spark, tables_dir), object_name)
+    return _written(spark, "load", classify_lines(lines, rules, object_name))
 
 
 def load_two_pass(spark: SparkSession, tables_dir: str, object_name: str = DEFAULT_OBJECT) -> DataFrame:
@@ -121,9 +134,8 @@ def load_two_pass(spark: SparkSession, tables_dir: str, object_name: str = DEFAU
     The classified lines are written once, then read for both the accepted rows
     and the quarantine, so the lines are parsed a single time.
     """
+    classified = _object_classified(spark, tables_dir, object_name)
     work = new_work_dir(spark, "load_two_pass")
-    _object_classified(spark, tables_dir, object_name).write.parquet(f"{work}/classified")
-    classified = spark.read.parquet(f"{work}/classified")
     rejected_lines(classified).write.parquet(f"{work}/quarantine")
     return loaded_rows(classified)
 
@@ -145,7 +157,7 @@ def _run_classified(spark: SparkSession, tables_dir: str, object_name: str) -> D
     pre, repl = tables(spark, tables_dir, "prestage_log", "text_replacements")
     rules = replacement_rules(repl, object_name)
     lines = landing.run_lines(_lines(spark, tables_dir), pre, object_name)
-    return classify_lines(lines, rules, object_name)
+    return _written(spark, "run", classify_lines(lines, rules, object_name))
 
 
 def landing_counts(spark: SparkSession, tables_dir: str, object_name: str = DEFAULT_OBJECT) -> DataFrame:

@@ -144,7 +144,7 @@ def run_summary_row(spark, object_name: str, txn_id: int, counts: dict, start_ts
 def execution_log_row(
     spark,
     object_name: str,
-    file_names: str,
+    files: DataFrame | None,
     txn_id: int,
     completed: int,
     succeeded: bool,
@@ -152,16 +152,30 @@ def execution_log_row(
     end_ts: datetime,
     errored: int = 0,
 ) -> DataFrame:
-    """The execution-log entry of a prestage-to-stage merge."""
+    """The execution-log entry of a prestage-to-stage merge.
+
+    ``files`` holds the run's lines (or is None for a run without file load);
+    their distinct file names are joined by one aggregate, so the list never
+    passes through the driver.
+    """
     status, message = ("SUCCESS", "Merge successful") if succeeded else ("ERROR", "Merge failed")
     n = int(completed) if succeeded else 0
-    row = [("PRESTAGE-TO-STAGE-MERGE", object_name, file_names, int(txn_id), n, n, n, int(errored), status, message, start_ts, end_ts)]
-    schema = (
-        "operation string, object_name string, file_names string, execution_id bigint, total_rows bigint, "
-        "copied_rows bigint, processed_rows bigint, errored_rows bigint, status string, message string, "
-        "start_ts timestamp_ntz, end_ts timestamp_ntz"
+    if files is None:
+        names = spark.range(1).select(F.lit("").alias("file_names"))
+    else:
+        names = files.agg(F.coalesce(F.array_join(F.array_sort(F.collect_set("file_name")), ","), F.lit("")).alias("file_names"))
+    return names.select(
+        F.lit("PRESTAGE-TO-STAGE-MERGE").alias("operation"),
+        F.lit(object_name).alias("object_name"),
+        "file_names",
+        F.lit(int(txn_id)).cast("bigint").alias("execution_id"),
+        *[F.lit(n).cast("bigint").alias(c) for c in ("total_rows", "copied_rows", "processed_rows")],
+        F.lit(int(errored)).cast("bigint").alias("errored_rows"),
+        F.lit(status).alias("status"),
+        F.lit(message).alias("message"),
+        _ts(start_ts).alias("start_ts"),
+        _ts(end_ts).alias("end_ts"),
     )
-    return spark.createDataFrame(row, schema)
 
 
 def phase_durations(run_events: DataFrame) -> DataFrame:

@@ -204,22 +204,20 @@ def run_cdc(
     wh.write("object_counts", txn, audit.object_counts(records, txn))
     counts = audit.outcome_tallies(claimed).first().asDict()
     counts["loaded"] = new_rows.count()
-    file_names = ""
     if classified is not None:
         wh.write("file_log", txn, audit.file_log(classified, s.object_name, txn, s.sep))
         landing = classified.agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_distinct("file_name").alias("files"),
-            F.array_join(F.array_sort(F.collect_set("file_name")), ",").alias("names"),
         ).first()
-        counts["lines"], counts["files"], file_names = landing["lines"], landing["files"], landing["names"] or ""
+        counts["lines"], counts["files"] = landing["lines"], landing["files"]
     merged = counts.get("merged", 0) if s.merge_succeeds else 0
     errored = 0 if s.merge_succeeds else final.where(F.col("status") == "Error").count()
     ended = datetime.now()
     wh.write(
         "execution_log",
         txn,
-        audit.execution_log_row(spark, s.object_name, file_names, txn, merged, s.merge_succeeds, started, ended, errored),
+        audit.execution_log_row(spark, s.object_name, classified, txn, merged, s.merge_succeeds, started, ended, errored),
     )
     if stop("audit"):
         return RunResult(txn, False)

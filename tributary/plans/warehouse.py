@@ -130,15 +130,19 @@ class CdcWarehouse:
 
 
 def _overlay(log: DataFrame, updates: DataFrame | None, columns: list[str], order: dict, tag: str) -> DataFrame:
-    """Lay the latest update per sequence id (by run order) over the log's columns."""
+    """Lay the latest update per sequence id (by run order) over the log's columns.
+
+    Run order comes from a small table with one row per finished run, broadcast
+    to the updates.
+    """
     if updates is None:
         return log
-    rank = F.lit(None).cast("int")
-    for txn, i in order.items():
-        rank = F.when(F.col("run") == txn, F.lit(i)).otherwise(rank)
+    spark = updates.sparkSession
+    ranks = spark.createDataFrame([(int(t), int(i)) for t, i in order.items()], "run bigint, _rank int")
     fields = [c for c in columns if c != "record_sequence_id"]
     latest = (
-        updates.withColumn("_rank", rank)
+        updates.withColumn("run", F.col("run").cast("bigint"))
+        .join(F.broadcast(ranks), "run")
         .groupBy("record_sequence_id")
         .agg(F.max_by(F.struct(*fields), F.col("_rank")).alias(tag))
     )

@@ -128,3 +128,17 @@ def test_watermark_sequence():
     old = dict(zip(["from_ts", "to_ts", "prev_from_ts", "prev_to_ts", "from_id", "to_id", "prev_from_id", "prev_to_id"], first[2:]))
     second = next_watermark(JobSpec(1, "entry_id", "ID", None, True, None, 100, old), 150)
     assert second[6:] == (100, 150, 100, 100)
+
+
+def test_protect_reverts_keeps_the_revert(spark):
+    batch, stage = _frames(spark)
+    got = {r["record_sequence_id"]: r["status"] for r in cdc.classify_batch(batch, stage, protect_reverts=True).collect()}
+    assert (got[7], got[8]) == ("Passed", "Passed_Dup_Stg")
+    assert [got[i] for i in range(1, 7)] == DEFAULT[:6]
+
+
+def test_keep_unicode(spark):
+    rows = [("/x/customer/inbound/C_1.dat", 1, LANDING[4])]
+    lines = read_landing_lines(spark.createDataFrame(rows, "file_path string, line_number bigint, line string"))
+    got = classify_lines(lines, [], "CUSTOMER", keep_unicode=True).first()
+    assert (got["load_pass"], got["payload_json"]) == (1, '{"NAME":"Zoë"}')

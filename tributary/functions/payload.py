@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Everything outside printable ASCII (U+0020 to U+007E). Non-ASCII letters go too.
 NON_PRINTABLE = r"[^\x20-\x7E]"
+# Control characters only (C0, DEL and C1), for payloads whose non-ASCII text must stay.
+CONTROL = r"[\x00-\x1F\x7F-\x9F]"
 
 # First-pass rewrites, applied literally and in this order after bare keys get
 # their opening quote. The first two quote the remaining keys; the rest double
@@ -32,9 +34,10 @@ def _lit(value: str) -> Column:
     return F.lit(value)
 
 
-def strip_non_printable(col: Column) -> Column:
-    """Remove every character outside U+0020..U+007E."""
-    return F.regexp_replace(col, NON_PRINTABLE, "")
+def strip_non_printable(col: Column, keep_unicode: bool = False) -> Column:
+    """Remove every character outside U+0020..U+007E, or only control characters
+    when ``keep_unicode`` is set."""
+    return F.regexp_replace(col, CONTROL if keep_unicode else NON_PRINTABLE, "")
 
 
 def replace_all(col: Column, pairs: Iterable[tuple[str, str]]) -> Column:
@@ -46,20 +49,20 @@ def replace_all(col: Column, pairs: Iterable[tuple[str, str]]) -> Column:
     return out
 
 
-def repair_payload(col: Column) -> Column:
+def repair_payload(col: Column, keep_unicode: bool = False) -> Column:
     """First-pass repair: strip non-printables, quote bare keys, rewrite quotes and backslashes.
 
     ``{NAME: "Ann", CITY: "Oslo"}`` becomes ``{"NAME": "Ann", "CITY": "Oslo"}``;
     compact valid JSON is corrupted on purpose, so that the second pass takes it.
     """
-    stripped = strip_non_printable(col)
+    stripped = strip_non_printable(col, keep_unicode)
     opened = F.regexp_replace(stripped, r"^\{", '{"')
     return replace_all(opened, REPAIR_REWRITES)
 
 
-def clean_payload(col: Column) -> Column:
+def clean_payload(col: Column, keep_unicode: bool = False) -> Column:
     """Second-pass cleaning: strip non-printables and doubled backslashes; keys untouched."""
-    stripped = strip_non_printable(col)
+    stripped = strip_non_printable(col, keep_unicode)
     return replace_all(stripped, [(r"\\", ""), (r' " ', r' \" ')])
 
 

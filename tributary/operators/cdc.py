@@ -178,18 +178,25 @@ def classify_batch(
     stage: DataFrame,
     mode: str = "latest",
     tombstones: bool = False,
+    protect_reverts: bool = False,
 ) -> DataFrame:
     """Give every batch row its outcome in column ``status``.
 
     ``mode`` is ``"latest"`` (default: newest event time wins) or ``"fifo"``
     (arrival order, one change per key per run). ``stage`` rows of every object
     count. The batch keeps all its columns.
+
+    By default the unchanged rule runs before the in-batch rule, so when a
+    batch holds B and then A for a key whose stage holds A, the later A is set
+    aside as unchanged and the older B wins. ``protect_reverts`` runs the
+    unchanged rule after the in-batch rule instead, so the revert to A keeps
+    stage as it is.
     """
     if mode not in ("latest", "fifo"):
         raise ValueError(f"mode must be 'latest' or 'fifo', not {mode!r}")
     stage = stage_for_batch(stage, batch)
     flagged = _with_change_facts(batch, stage)
-    remaining = ~F.col("_dup") & ~F.col("_unchanged")
+    remaining = ~F.col("_dup") if protect_reverts else ~F.col("_dup") & ~F.col("_unchanged")
     flagged = flagged.join(_key_rollup(flagged, remaining), KEY, "left")
     flagged = flagged.join(stage_key_facts(stage), KEY, "left")
 
@@ -200,12 +207,13 @@ def classify_batch(
         in_batch_rule = F.col("record_sequence_id") > F.col("_key_min_seq")
         in_batch_outcome = DEFERRED
 
-    outcome = (
-        F.when(F.col("_dup"), F.lit(DUP_PRESTG))
-        .when(F.col("_unchanged"), F.lit(DUP_STG))
-        .when(F.coalesce(in_batch_rule, F.lit(False)), F.lit(in_batch_outcome))
-        .when(F.coalesce(F.col("_stage_ts") >= F.col("source_ts"), F.lit(False)), F.lit(PASSED))
-    )
+    in_batch = F.coalesce(in_batch_rule, F.lit(False))
+    outcome = F.when(F.col("_dup"), F.lit(DUP_PRESTG))
+    if protect_reverts:
+        outcome = outcome.when(in_batch, F.lit(in_batch_outcome)).when(F.col("_unchanged"), F.lit(DUP_STG))
+    else:
+        outcome = outcome.when(F.col("_unchanged"), F.lit(DUP_STG)).when(in_batch, F.lit(in_batch_outcome))
+    outcome = outcome.when(F.coalesce(F.col("_stage_ts") >= F.col("source_ts"), F.lit(False)), F.lit(PASSED))
     if tombstones:
         outcome = outcome.when(F.coalesce(F.col("_stage_deleted"), F.lit(False)), F.lit(PASSED))
     outcome = outcome.when(F.coalesce(F.col("_stage_busy"), F.lit(False)), F.lit(DEFERRED)).otherwise(

@@ -65,13 +65,15 @@ def classify_lines(
     rules: Sequence[tuple[str, str]],
     object_name: str,
     sep: str = "|",
+    keep_unicode: bool = False,
 ) -> DataFrame:
     """Every line with its load outcome.
 
     ``lines`` are read_landing_lines rows. Adds load_pass (1, 2 or NULL when
     rejected), the change fields of the accepting pass, the canonical payload,
     ``reason`` for rejected lines, and ``src``/``tbl_name``/``tbl_key`` read from the
-    envelope when its object field matches exactly.
+    envelope when its object field matches exactly. ``keep_unicode`` strips only
+    control characters from payloads, keeping non-ASCII letters.
     """
     line = F.col("full_string")
     env = envelope_columns(line, sep)
@@ -96,10 +98,10 @@ def classify_lines(
     parsed = cut.select(
         "*",
         (F.size(parts) == len(DELIMITED_FIELDS)).alias("_nine"),
-        canonical_json(apply_replacements(repair_payload(_field(parts, 6)), rules)).alias("_p1_payload"),
+        canonical_json(apply_replacements(repair_payload(_field(parts, 6), keep_unicode), rules)).alias("_p1_payload"),
         parse_compact_ts(_field(parts, 5)).alias("_p1_ts"),
-        envelope_is_valid(prefix, payload, suffix, object_name).alias("_env_ok"),
-        canonical_json(apply_replacements(clean_payload(payload), rules)).alias("_p2_payload"),
+        envelope_is_valid(prefix, payload, suffix, object_name, keep_unicode).alias("_env_ok"),
+        canonical_json(apply_replacements(clean_payload(payload, keep_unicode), rules)).alias("_p2_payload"),
         parse_compact_ts(head(5)).alias("_p2_ts"),
     )
     nine, env_ok = F.col("_nine"), F.col("_env_ok")

@@ -64,6 +64,8 @@ class RunSettings:
     include_reprocess: bool = False
     change_feed: bool = False
     merge_succeeds: bool = True
+    protect_reverts: bool = False
+    keep_unicode: bool = False
     sep: str = "|"
     until_step: str | None = None
 
@@ -131,7 +133,7 @@ def run_cdc(
     if landed is not None:
         rules = replacement_rules(replacements, s.object_name) if replacements is not None else []
         lines = run_lines(landed, prestage, s.object_name)
-        classified = wh.write("landed", txn, classify_lines(lines, rules, s.object_name, s.sep))
+        classified = wh.write("landed", txn, classify_lines(lines, rules, s.object_name, s.sep, s.keep_unicode))
         top = prestage.agg(F.max("record_sequence_id")).first()[0] or 0
         seq = assign_sequence(loaded_rows(classified), int(top))
         new_rows = wh.write("log", txn, _as_prestage(seq, s))
@@ -145,7 +147,7 @@ def run_cdc(
     stage_in = stage
     if s.refresh_tables:
         stage_in = clear_tables(stage, s.object_name, refresh_tables_present(batch, s.refresh_tables))
-    outcomes = classify_batch(batch, stage_in, s.mode, s.tombstones)
+    outcomes = classify_batch(batch, stage_in, s.mode, s.tombstones, s.protect_reverts)
     final = finalize_batch(outcomes, s.merge_succeeds)
     written = final.select(
         "record_sequence_id",

@@ -89,10 +89,12 @@ def envelope_is_plausible(prefix: Column, payload: Column, suffix: Column, objec
     )
 
 
-def envelope_is_valid(prefix: Column, payload: Column, suffix: Column, object_name: str) -> Column:
+def envelope_is_valid(
+    prefix: Column, payload: Column, suffix: Column, object_name: str, keep_unicode: bool = False
+) -> Column:
     """Second-pass envelope check: right object, cleaned payload neither NULL nor ``{}``,
     a delete flag and an unprocessed status in any case."""
-    cleaned = clean_payload(payload)
+    cleaned = clean_payload(payload, keep_unicode)
     return (
         prefix.isNotNull()
         & prefix.startswith(object_name)

@@ -205,8 +205,9 @@ def advance_watermark(source: DataFrame, jobs: DataFrame, watermarks: DataFrame,
 def extract_predicate(spec: JobSpec, new_max, require_mark: bool = False) -> Column:
     """Rows a job moves: inside its filter (ANDed whole) and, with a mark, in ``(mark, new_max]``.
 
-    A job without a mark takes every row inside its filter, unless
-    ``require_mark`` is set, in which case a missing mark is an error.
+    A job without a watermark row takes every row inside its filter; a row
+    whose mark is NULL takes none. With ``require_mark`` a missing mark is an
+    error.
     """
     cond = F.lit(True)
     if spec.where_clause:
@@ -221,6 +222,9 @@ def extract_predicate(spec: JobSpec, new_max, require_mark: bool = False) -> Col
             cond = cond & F.lit(False)
     elif require_mark:
         raise ValueError(f"job {spec.job_id}: incremental job has no watermark to extract from")
+    elif spec.has_mark:
+        # A watermark row without a mark: "above NULL" never holds.
+        cond = cond & F.lit(False)
     return cond
 
 

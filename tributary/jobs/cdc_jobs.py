@@ -186,6 +186,14 @@ def pending_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.pending_backlog(pre)
 
 
+def feed_backlog(
+    spark: SparkSession, tables_dir: str, object_name: str = "ORDER", as_of: datetime = DEFAULT_RUN_TS
+) -> DataFrame:
+    """Per source table: change-log rows waiting for the change feed, and the oldest one's age."""
+    (pre,) = tables(spark, tables_dir, "prestage_log")
+    return audit.feed_backlog(pre, object_name, as_of)
+
+
 def stage_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record keys with more than one stage row."""
     return audit.stage_duplicate_keys(_stage(spark, tables_dir))

@@ -225,3 +225,22 @@ def stage_duplicate_keys(stage: DataFrame) -> DataFrame:
         )
         .where(F.col("rows") > 1)
     )
+
+
+def feed_backlog(prestage: DataFrame, object_name: str, as_of: datetime) -> DataFrame:
+    """Per source table: the object's change-log rows not yet fed to the change feed.
+
+    Counts the rows with ``cdc_status`` ``UNPROCESSED``, how many of them are
+    still pending a merge, and the age in hours of the oldest at ``as_of``.
+    """
+    waiting = prestage.where((F.col("object_name") == object_name) & (F.col("cdc_status") == "UNPROCESSED"))
+    pending = F.coalesce((F.lower("status") == "unprocessed") | (F.col("status") == DEFERRED), F.lit(False))
+    grouped = waiting.groupBy("source", "table_name").agg(
+        F.count(F.lit(1)).alias("waiting"),
+        F.count_if(pending).alias("waiting_unmerged"),
+        F.min("created_ts").alias("oldest_created_ts"),
+    )
+    return grouped.withColumn(
+        "oldest_age_hours",
+        F.timestamp_diff("MICROSECOND", F.col("oldest_created_ts"), _ts(as_of)) / F.lit(3_600_000_000.0),
+    )

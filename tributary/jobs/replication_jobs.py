@@ -88,6 +88,21 @@ def split_plan(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     return slicing.split_plan(_source(spark, tables_dir), n)
 
 
+def slice_skew_report(
+    spark: SparkSession,
+    tables_dir: str,
+    columns: tuple[str, ...] = ("entry_id", "quantity", "account_no"),
+    slice_counts: tuple[int, ...] = (2, 5, 10, 20),
+) -> DataFrame:
+    """Balance of rank-bucket slices per candidate split column and slice count."""
+    src = _source(spark, tables_dir)
+    out = None
+    for column in columns:
+        part = slicing.slice_skew(src, column, list(slice_counts))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # ---------------------------------------------------------------------------
 # Watermarks and counts
 # ---------------------------------------------------------------------------

@@ -337,3 +337,23 @@ def split_plan(df: DataFrame, n: int, column: str | None = None) -> DataFrame:
         F.col("upper_inclusive").cast("bigint").alias("upper_inclusive"),
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
     )
+
+
+def slice_skew(df: DataFrame, column: str, slice_counts: list[int]) -> DataFrame:
+    """How balanced equal-value-preserving slices of ``column`` would be, per slice count.
+
+    One value histogram serves every slice count: each value's rank bucket is
+    computed for all counts at once. Returns split_column, slice_count, slices
+    (non-empty buckets), largest_slice_rows and largest_share (of non-NULL rows).
+    A hot value keeps its rows together, so its share shows up here.
+    """
+    h = value_histogram(df, column)
+    per_n = h.select("cnt", "below", "n_rows", F.explode(F.array(*[F.lit(int(n)) for n in slice_counts])).alias("slice_count"))
+    buckets = per_n.groupBy("slice_count", F.floor(F.col("below") * F.col("slice_count") / F.col("n_rows")).alias("_b")).agg(
+        F.sum("cnt").alias("_rows"), F.first("n_rows").alias("n_rows")
+    )
+    return buckets.groupBy("slice_count").agg(
+        F.count(F.lit(1)).alias("slices"),
+        F.max("_rows").cast("bigint").alias("largest_slice_rows"),
+        (F.max("_rows") / F.first("n_rows")).alias("largest_share"),
+    ).select(F.lit(column).alias("split_column"), F.col("slice_count").cast("int"), "slices", "largest_slice_rows", "largest_share")

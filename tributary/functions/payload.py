@@ -71,14 +71,21 @@ def apply_replacements(col: Column, rules: Sequence[tuple[str, str]]) -> Column:
     return replace_all(col, rules)
 
 
+# Closes the wrapping array in canonical_json; an input would have to end its
+# own array and repeat this exact element to pass for valid.
+_END = ',"~end~"]'
+
+
 def canonical_json(col: Column) -> Column:
     """Canonical form of a JSON text, or NULL when it is not exactly one JSON value.
 
     Keys are sorted at every depth, white space outside strings is dropped and a
     repeated key makes the text invalid. Spark's parser ignores text after the
-    first value, so the text is also parsed inside brackets: ``[x]`` must hold
-    that same single value, which rejects trailing junk and extra values.
+    first complete value, so the text is parsed once inside an array with a
+    closing marker element: it is valid only when that array serializes back
+    to exactly ``[value,"~end~"]``, which rejects trailing junk, extra values and
+    unbalanced brackets.
     """
-    single = F.to_json(F.try_parse_json(col))
-    wrapped = F.to_json(F.try_parse_json(F.concat(_lit("["), col, _lit("]"))))
-    return F.when(wrapped == F.concat(_lit("["), single, _lit("]")), single)
+    wrapped = F.try_parse_json(F.concat(_lit("["), col, _lit(_END)))
+    value = F.to_json(F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.when(F.to_json(wrapped) == F.concat(_lit("["), value, _lit(_END)), value)

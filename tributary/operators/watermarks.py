@@ -211,7 +211,9 @@ def extract_predicate(spec: JobSpec, new_max, require_mark: bool = False) -> Col
     """
     cond = F.lit(True)
     if spec.where_clause:
-        cond = cond & F.coalesce(F.expr(f"({spec.where_clause})"), F.lit(False))
+        # Left bare (a NULL drops the row in a filter and is not counted by
+        # count_if) so that the filter is pushed into the source scan.
+        cond = cond & F.expr(f"({spec.where_clause})")
     mark = spec.mark_ts if spec.kind == "DATE" else spec.mark_id
     if spec.has_mark and mark is not None:
         col = F.col(spec.column)

@@ -1,5 +1,6 @@
 """Laws of the load and the CDC run, checked on the odd-rows tables and the smallest generated tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tributary.jobs import cdc_jobs, landing_jobs
@@ -75,3 +76,29 @@ def test_files_already_loaded_are_skipped(spark, odd_dir):
     lines = run_lines(read_landing_lines(raw), pre, "CUSTOMER")
     loaded_names = pre.select("file_name").distinct()
     assert lines.join(loaded_names, "file_name", "left_semi").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_load_run_equals_replay_sql_over_the_extended_log(spark, data_root, folder):
+    import os
+
+    odd_dir = os.path.join(data_root, folder)
+    import duckdb
+
+    from compare import mismatch
+    from tributary.jobs.common import reference_sql
+
+    wh = cdc_jobs.load_object_run(spark, odd_dir)
+    log_dir = wh.path("log", DEFAULT_TXN_ID)
+    stage = wh.read("stage", DEFAULT_TXN_ID)
+    con = duckdb.connect()
+    base = os.path.join(odd_dir, "prestage_log.parquet")
+    extended = con.execute(
+        f"SELECT * FROM read_parquet('{base}') UNION ALL BY NAME SELECT * FROM read_parquet('{log_dir}/*.parquet')"
+    ).df()
+    work = os.path.join(wh.root, "extended")
+    os.makedirs(work, exist_ok=True)
+    con.register("ext", extended)
+    con.execute(f"COPY (SELECT * FROM ext) TO '{work}/prestage_log.parquet' (FORMAT PARQUET)")
+    con.execute(f"COPY (SELECT * FROM read_parquet('{odd_dir}/stage_rows.parquet')) TO '{work}/stage_rows.parquet' (FORMAT PARQUET)")
+    assert mismatch(stage, work, reference_sql()["cdc_replay_deferred"]) is None

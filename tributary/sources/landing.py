@@ -33,17 +33,31 @@ def read_landing_lines(lines: DataFrame) -> DataFrame:
     """Landed lines as (file_path, file_name, line_number, full_string), each line once.
 
     ``lines`` holds (file_path, line_number, line), one row per line read; a file
-    read twice gives exact repeats, which are dropped here.
+    read twice gives exact repeats, which are dropped here. Only files whose
+    line numbers repeat can hold repeats, and they are found from the key
+    columns alone: just their lines go through the dedup shuffle, while every
+    other line (and its payload text) passes through where it was read.
+
+    Parsing lines is CPU-bound, so when the input has fewer partitions than
+    the cluster has task slots (a small input in a few row groups), the lines
+    are first spread round-robin over that many partitions; large inputs keep
+    their scan splits.
     """
-    return (
-        lines.select("file_path", "line_number", "line")
-        .dropDuplicates(["file_path", "line_number", "line"])
-        .select(
-            "file_path",
-            base_file_name(F.col("file_path")).alias("file_name"),
-            "line_number",
-            F.col("line").alias("full_string"),
-        )
+    base = lines.select("file_path", "line_number", "line")
+    slots = lines.sparkSession.sparkContext.defaultParallelism
+    if base.rdd.getNumPartitions() < slots:
+        base = base.repartition(slots)
+    per_file = base.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_distinct("line_number").alias("_numbers")
+    )
+    repeated = per_file.where(F.col("_rows") > F.col("_numbers")).select("file_path")
+    once = base.join(repeated, "file_path", "left_anti")
+    deduped = base.join(repeated, "file_path", "left_semi").dropDuplicates(["file_path", "line_number", "line"])
+    return once.unionByName(deduped).select(
+        "file_path",
+        base_file_name(F.col("file_path")).alias("file_name"),
+        "line_number",
+        F.col("line").alias("full_string"),
     )
 
 

@@ -197,10 +197,18 @@ def run_full_load(
     n: int,
     key: str,
     resume: bool = False,
+    mark_column: str | None = None,
 ) -> ReplicationTarget:
-    """Sliced full load of ``src`` into ``root`` with rank-bucket ranges on ``column``."""
-    spec = _full_job_spec(src, job_id, column)
-    new_max = watermarks.high_watermarks(src, [spec.column])[spec.column]
+    """Sliced full load of ``src`` into ``root`` with rank-bucket ranges on ``column``.
+
+    With ``mark_column`` (an incremental job's first load) the job's watermark
+    is written afterwards from that column's maximum read before extraction;
+    a plain full load keeps no watermark.
+    """
+    spec, new_max = None, None
+    if mark_column is not None:
+        spec = _full_job_spec(src, job_id, mark_column)
+        new_max = watermarks.high_watermarks(src, [spec.column])[spec.column]
     ranges = slicing.collect_ranges(slicing.disjoint_ranges(slicing.rank_bounds(src, column, n)))
     target = ReplicationTarget(spark, root)
     report = full_load(spark, target, src, spec, job_id, column, ranges, key, new_max, resume=resume)
@@ -214,7 +222,9 @@ def replicate_table_full(
 ) -> DataFrame:
     """Full load in balanced range slices, published after a count check; returns the target."""
     src = _source(spark, tables_dir)
-    target = run_full_load(spark, src, new_work_dir(spark, f"replicate-{job_id}"), job_id, column, n, "entry_id")
+    target = run_full_load(
+        spark, src, new_work_dir(spark, f"replicate-{job_id}"), job_id, column, n, "entry_id", mark_column=column
+    )
     return target.read_current()
 
 
@@ -271,9 +281,9 @@ def replicate_job_group(
             report.append((job_id, p["load_kind"], None, None, None, None, "SKIPPED: source not available"))
             continue
         src = tables(spark, tables_dir, source_name)[0]
+        group_specs = {s.job_id: s for s in watermarks.job_specs(src, group, wm, p["source_table"])}
         if p["load_kind"] == "INCREMENTAL":
-            specs = [s for s in watermarks.job_specs(src, group, wm, p["source_table"]) if s.job_id == job_id]
-            spec = specs[0]
+            spec = group_specs[job_id]
             new_max = watermarks.high_watermarks(src, [spec.column])[spec.column]
             rep, _ = incremental_load(
                 spark, ReplicationTarget(spark, f"{work}/{job_id}"), src, spec, new_max, watermarks.extract_rows(src, spec, new_max)
@@ -286,7 +296,9 @@ def replicate_job_group(
         column = watermarks.resolve_column(src, column).name
         n = int(p["slice_count"] or 1)
         key = src.columns[0]
-        target = run_full_load(spark, src, f"{work}/{job_id}", job_id, column, n, key)
+        incremental = group_specs.get(job_id)
+        mark = incremental.column if incremental is not None and p["load_kind"] == "INITIAL" else None
+        target = run_full_load(spark, src, f"{work}/{job_id}", job_id, column, n, key, mark_column=mark)
         rows = target.read_current().count()
         report.append((job_id, p["load_kind"], column, n, rows, rows, "SUCCESS"))
     return spark.createDataFrame(

@@ -9,7 +9,7 @@ session's checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tributary.jobs.common import DEFAULT_OBJECT, DEFAULT_RUN_TS, DEFAULT_TXN_ID, tables
 from tributary.operators import audit
 from tributary.operators import cdc
-from tributary.plans.cdc_run import RunSettings, fifo_drain, run_cdc
+from tributary.plans.cdc_run import RunSettings, feed_changes, fifo_drain, run_cdc
 from tributary.plans.warehouse import CdcWarehouse
 from tributary.session import new_work_dir
 from tributary.sources.landing import read_landing_lines
@@ -174,8 +174,6 @@ def change_feed(
     run_ts: datetime = DEFAULT_RUN_TS,
 ) -> DataFrame:
     """Append the object's not-yet-fed rows to the change feed and mark them fed."""
-    from tributary.plans.cdc_run import feed_changes
-
     wh = warehouse(spark, tables_dir, "change_feed")
     return feed_changes(wh, object_name, txn_id, run_ts)
 
@@ -275,12 +273,7 @@ def cdc_fifo_drain(
     which takes stage rows between runs (see ``CdcWarehouse.commit_external_stage``).
     """
     wh = warehouse(spark, tables_dir, "fifo")
-    runs = fifo_drain(spark, wh, object_name, DEFAULT_TXN_ID + 1, DEFAULT_RUN_TS + _seconds(1), between_runs)
+    runs = fifo_drain(spark, wh, object_name, DEFAULT_TXN_ID + 1, DEFAULT_RUN_TS + timedelta(seconds=1), between_runs)
     return wh.read("stage", runs[-1])
 
 
-def _seconds(n: int):
-    from datetime import timedelta
-
-    return timedelta(seconds=n)
-

@@ -6,7 +6,6 @@ Every line, payload and key below is made up for the test.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tributary.operators import cdc, slicing
 from tributary.operators.parsing import classify_lines

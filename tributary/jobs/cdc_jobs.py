@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tributary.jobs.common import DEFAULT_OBJECT, DEFAULT_RUN_TS, DEFAULT_TXN_ID, tables
 from tributary.operators import audit

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from tributary.operators import audit
 from tributary.operators.cdc import (
-    COMPLETED,
     DUP_PRESTG,
     STAGE_COLUMNS,
     change_feed_rows,

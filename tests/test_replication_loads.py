@@ -42,3 +42,26 @@ def test_incremental_load_then_nothing_new(spark, small_dir):
     moved_on = watermarks.JobSpec(spec.job_id, spec.column, spec.kind, spec.where_clause, True, new_max, None,
                                   {**spec.old, "from_ts": spec.mark_ts, "to_ts": new_max})
     assert watermarks.extract_rows(src, moved_on, new_max).count() == 0
+
+
+def test_failed_count_check_keeps_the_backup_published(spark, small_dir, monkeypatch):
+    from tributary.operators import slicing
+    from tributary.plans import replication
+
+    (src,) = tables(spark, small_dir, "ledger_entries")
+    target = ReplicationTarget(spark, new_work_dir(spark, "backup-test"))
+    ranges = slicing.collect_ranges(slicing.disjoint_ranges(slicing.rank_bounds(src, "entry_id", 3)))
+    first = replication.full_load(spark, target, src, None, 1, "entry_id", ranges, "entry_id")
+    assert first.status == "SUCCESS"
+    published = target.current_version()
+
+    def short_target(spark_, job_id, source, target_df):
+        # Stands for a target that lost rows while it was written.
+        return watermarks.reconcile_counts(spark_, job_id, source, target_df.limit(1))
+
+    monkeypatch.setattr(replication, "reconcile_counts", short_target)
+    second = replication.full_load(spark, target, src, None, 1, "entry_id", ranges, "entry_id")
+    assert second.status == "WARNING"
+    assert target.current_version() == published
+    assert os.path.exists(target.slices_dir)
+    assert target.read_current().count() == src.count()

@@ -120,6 +120,30 @@ class CdcWarehouse:
         log = _overlay(log, self.read_runs("feed_marks", runs), FEED_MARK_COLUMNS, order, "_m")
         return log.select(*PRESTAGE_COLUMNS)
 
+    def stage_history(self) -> DataFrame:
+        """Every stage row a finished run wrote itself, with that run's id.
+
+        A run's stage snapshot also carries rows it left unchanged; only rows whose
+        ``txn_id`` is the run's own are versions it wrote. One row per version:
+        run, record key, object, payload, delete flag, source_ts, last_updated.
+        """
+        runs = [t for t in self.finished_runs() if t > 0]
+        stages = self.read_runs("stage", runs)
+        cols = "run bigint, object_name string, source string, table_name string, table_key string, payload_json string, deleted string, source_ts timestamp_ntz, last_updated timestamp_ntz"
+        if stages is None:
+            return self.spark.createDataFrame([], cols)
+        return stages.where(F.col("txn_id") == F.col("run")).select(
+            F.col("run").cast("bigint").alias("run"),
+            "object_name",
+            "source",
+            "table_name",
+            "table_key",
+            "payload_json",
+            "deleted",
+            "source_ts",
+            "last_updated",
+        )
+
     def current_stage(self, exclude_txn: int | None = None) -> DataFrame:
         """Stage written by the last finished run, or the base stage."""
         runs = [t for t in self.finished_runs() if t != exclude_txn]

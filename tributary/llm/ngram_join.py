@@ -4,10 +4,13 @@ The document-by-shingle incidence matrix is multiplied with its transpose in blo
 where a link is possible:
 
 1. Texts with equal shingle sets are one row of the matrix.
-2. Two sets that are similar enough differ in at most ``d`` shingles, a bound that follows from
-   their sizes. Cut by hash into ``d`` + 3 parts, they agree in at least three parts, so they
-   meet in a bucket keyed by a part's content. Each task sends one member of a bucket on and
-   ties the others to it, so a bucket that holds a third of all texts is never gathered.
+2. Similar sets overlap so much that the first shingles of both, in any common order, share
+   one. Only columns of these prefixes can make a link. Shingles that a sample shows to be common
+   come last in the order, so shared passages hardly ever meet; the choice affects speed alone.
+   Texts that meet in a column are paired if their sizes allow a link and their bitmaps, one
+   bit per hashed shingle, do not differ in more places than similar sets could. Where very many
+   texts meet, each task ties them to one of its own and sends only that one on, so a column
+   that holds a third of all texts is never gathered or paired out.
 3. Texts that meet, directly or through others, are a family. A family is dealt into blocks of
    bounded size that share a few members. Each block accumulates overlap counts of one row
    against all rows not yet reached, and discards pairs below the overlap that their sizes need.
@@ -23,17 +26,23 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from tributary.llm.components import connected_components
 from tributary.llm.shingles import mix, shingle_sets
 from tributary.llm.tables import read, saved
 
-# Size classes: a set is cut into parts for its class, and for the next one if it lies near its lower end.
-CLASS_STEPS = 3
+# Common shingles are those in at least COMMON_TEXTS of about SAMPLE_TEXTS texts.
+SAMPLE_TEXTS, COMMON_TEXTS = 20_000, 4
+# Prefix entries that one task ties together at a time.
+RANGE_ENTRIES = 1_000_000
+# Up to so many texts in a column are paired one by one.
+PAIRED_TEXTS = 24
+# Set in the size class of an entry that stands for more texts than itself.
+STANDS_FOR_MORE = np.uint8(128)
 # Texts in a block; the blocks of one family share about BLOCK_TEXTS / ANCHOR_SHARE texts.
 BLOCK_TEXTS = 200
 ANCHOR_SHARE = 20
-EMPTY_PARTS = 2
 
 
 def needed_overlap(n: np.ndarray, m: int, percent: int) -> np.ndarray:
@@ -41,33 +50,12 @@ def needed_overlap(n: np.ndarray, m: int, percent: int) -> np.ndarray:
     return -((-percent * (n + m)) // (100 + percent))
 
 
-def _differences(largest: float, percent: int) -> int:
-    """The most shingles in which two similar sets differ, the larger having ``largest``."""
-    return int(2 * largest * (100 - percent) / (100 + percent) + 1e-6)
-
-
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Bucket keys of one shingle set; two sets that are similar but not equal share a key."""
-    n = len(shingles)
-    step = np.log(100 / percent) * CLASS_STEPS
-    own = int(np.floor(np.log(max(n, 1)) / step + 1e-9))
-    keys = []
-    # A partner may be larger by the factor 100 / percent, and so be in the class above.
-    above = int(np.floor((np.log(max(n, 1) * 100 / percent)) / step + 1e-9))
-    for size_class in range(own, above + 1):
-        most = _differences(np.exp((size_class + 1) * step), percent)
-        parts = most + 1 + EMPTY_PARTS
-        mixed = mix(shingles + np.uint64(size_class + 1))
-        order = np.argsort(part := (mixed >> np.uint64(32)) % np.uint64(parts), kind="stable")
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed[order], dtype=np.uint64)))
-        bounds = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
-        content = sums[bounds[1:]] - sums[bounds[:-1]]
-        full = bounds[1:] > bounds[:-1]
-        if parts - full.sum() > EMPTY_PARTS:
-            full[:] = True
-        place = np.arange(parts, dtype=np.uint64) + np.uint64(size_class << 40)
-        keys.append(mix(content + mix(place + np.uint64(1)))[full])
-    return np.concatenate(keys)
+def prefix(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """The shingles of a set that are first in the common order, so many that similar sets share one of them."""
+    length = len(shingles) - -(-percent * len(shingles) // 100) + 1
+    at = np.minimum(np.searchsorted(common, shingles), max(len(common) - 1, 0))
+    last = common[at] == shingles if len(common) else np.zeros(len(shingles), bool)
+    return np.concatenate((shingles[~last], shingles[last]))[:length]
 
 
 def _set_name(shingles: np.ndarray) -> int:
@@ -75,31 +63,104 @@ def _set_name(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles)))[0].astype(np.int64)) if len(shingles) else 0
 
 
-def _stars(keys: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct keys with the smallest name of each, and for every row its key's smallest name."""
+def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
+    """Sorted hashes of shingles that a sample of rows (id, text) shows to be common."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = list(shingle_sets(batch["text"], words))
+            found, n = np.unique(np.concatenate(sets), return_counts=True)
+            yield pd.DataFrame({"shingle": found.astype(np.int64), "n": n})
+
+    share = SAMPLE_TEXTS / max(texts.count(), 1)
+    sample = texts.where(F.pmod(F.xxhash64(F.lit("common"), "id"), F.lit(1_000_000)) < share * 1_000_000)
+    sums = sample.mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    return np.sort(sums.where(F.col("n") >= COMMON_TEXTS).select("shingle").toPandas()["shingle"].to_numpy(np.int64).astype(np.uint64))
+
+
+def _gathered(keys: np.ndarray, classes: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Entries sorted by column, where long columns have one entry left, and the pairs that tie the others to it."""
     order = np.lexsort((names, keys))
-    keys, names = keys[order], names[order]
-    first = np.concatenate(([True], keys[1:] != keys[:-1]))
-    return order, first, names[first][np.cumsum(first) - 1]
+    keys, classes, names = keys[order], classes[order], names[order]
+    again = np.zeros(len(keys), bool)
+    again[1:] = (keys[1:] == keys[:-1]) & (names[1:] == names[:-1]) & (classes[1:] == classes[:-1])
+    keys, classes, names = keys[~again], classes[~again], names[~again]
+    _, first, size = np.unique(keys, return_index=True, return_counts=True)
+    more = np.maximum.reduceat(classes, first) >= STANDS_FOR_MORE if len(keys) else np.empty(0, bool)
+    long = np.repeat((size > PAIRED_TEXTS) | more & (size > 1), size)
+    centre = np.repeat(names[first], size)
+    ties = np.unique(np.stack((names, centre), axis=1)[long & (names != centre)], axis=0)
+    kept = ~long
+    kept[first] = True
+    return keys[kept], np.where(long, classes | STANDS_FOR_MORE, classes)[kept], names[kept], ties
+
+
+def bitmap(shingles: np.ndarray) -> bytes:
+    """One bit per hashed shingle, in a map of at least two bits per shingle; its size is a power of two."""
+    size = 1 << max(6, int(2 * len(shingles) - 1).bit_length() if len(shingles) else 6)
+    bits = np.zeros(size, np.uint8)
+    bits[(mix(shingles + np.uint64(1)) % np.uint64(size)).astype(np.int64)] = 1
+    return np.packbits(bits.reshape(-1, 8)).tobytes()
+
+
+def may_link(a: bytes, n: int, b: bytes, m: int, percent: int) -> bool:
+    """Whether sets with these bitmaps and sizes can be similar: each differing bit is at least one differing shingle."""
+    small, large = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    folded = np.bitwise_or.reduce(large.reshape(-1, len(small)), axis=0)
+    return int(np.bitwise_count(small ^ folded).sum()) <= n + m - 2 * int(needed_overlap(n, m, percent))
+
+
+def _describe(words: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [(len(s), _set_name(s), bitmap(s)) for s in shingle_sets(batch["text"], words)]
+            yield pd.DataFrame(sets, columns=["n", "name", "bits"]).assign(id=batch["id"].to_numpy())
+
+    return run
+
 
+def _prefixes(percent: int, words: int, common: np.ndarray, ranges: int):
+    step = np.log(100 / percent)
 
-def _describe(percent: int, words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sizes, names, keys, owners = [], [], [], []
+            keys, classes, names = [], [], []
             for shingles in shingle_sets(batch["text"], words):
-                sizes.append(len(shingles))
-                names.append(_set_name(shingles))
                 if len(shingles):
-                    keys.append(part_keys(shingles, percent))
-                    owners.append(np.full(len(keys[-1]), names[-1], np.int64))
-            yield pd.DataFrame({"id": batch["id"], "n": sizes, "name": names, "key": None, "other": None})
-            if keys:
-                keys, owners = np.concatenate(keys).astype(np.int64), np.concatenate(owners)
-                order, first, centre = _stars(keys, owners)
-                yield pd.DataFrame({"id": None, "n": None, "name": owners[order][first], "key": keys[order][first], "other": None})
-                ties = np.unique(np.stack((owners[order], centre), axis=1)[owners[order] != centre], axis=0)
-                yield pd.DataFrame({"id": None, "n": None, "name": ties[:, 0], "key": None, "other": ties[:, 1]})
+                    keys.append(prefix(shingles, percent, common))
+                    classes.append(np.full(len(keys[-1]), int(np.log(len(shingles)) / step + 1e-9), np.uint8))
+                    names.append(np.full(len(keys[-1]), _set_name(shingles), np.int64))
+            if not keys:
+                continue
+            keys, classes, names, ties = _gathered(np.concatenate(keys), np.concatenate(classes), np.concatenate(names))
+            bounds = np.searchsorted(keys, (np.arange(1, ranges, dtype=np.float64) * (2.0**64 / ranges)).astype(np.uint64))
+            parts = [np.split(column, bounds) for column in (keys, classes, names)]
+            rows = [(i, k.tobytes(), c.tobytes(), n.tobytes(), b"") for i, (k, c, n) in enumerate(zip(*parts)) if len(k)]
+            rows += [(int(t[0, 0]) % ranges, b"", b"", b"", t.tobytes()) for t in np.array_split(ties, -(-len(ties) // 100_000) or 1) if len(t)]
+            yield pd.DataFrame(rows, columns=["range", "keys", "classes", "names", "ties"])
+
+    return run
+
+
+def _meet(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pairs (a, b) that meet in a column; ``tied`` ones stand for more pairs than themselves."""
+    keys, classes, names = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("keys", np.uint64), ("classes", np.uint8), ("names", np.int64)))
+    keys, classes, names, ties = _gathered(keys, classes, names)
+    ties = np.unique(np.concatenate((ties, np.frombuffer(b"".join(rows["ties"]), np.int64).reshape(-1, 2))), axis=0)
+    pairs = [np.empty((0, 2), np.int64)]
+    for apart in range(1, PAIRED_TEXTS):
+        # Similar sets are of the same or of neighbouring size classes.
+        near = (keys[apart:] == keys[:-apart]) & (np.abs(classes[apart:].astype(int) - classes[:-apart]) <= 1)
+        pairs.append(np.stack((names[apart:], names[:-apart]), axis=1)[near])
+    pairs = np.unique(np.concatenate(pairs), axis=0)
+    both = np.concatenate((ties, pairs))
+    return pd.DataFrame({"a": both[:, 0], "b": both[:, 1], "tied": np.arange(len(both)) < len(ties)})
+
+
+def _possible(percent: int):
+    @pandas_udf("boolean")
+    def run(a: pd.Series, n: pd.Series, b: pd.Series, m: pd.Series) -> pd.Series:
+        return pd.Series([may_link(*pair, percent) for pair in zip(a, n, b, m)], dtype=bool)
 
     return run
 
@@ -174,16 +235,18 @@ def similar_classes(spark: SparkSession, docs: DataFrame, id_col: str, text_col:
     link with nothing; a row without id keeps a null class unless linked documents have ids.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = saved(spark, texts.mapInPandas(_describe(percent, words), "id long, n long, name long, key long, other long"), "shingles")
-    sizes = described.where("n is not null").select("id", "n", "name")
-
-    centres = described.where("key is not null").groupBy("key").agg(F.min("name").alias("a"), F.max("name").alias("b"), F.count("*").alias("rows"))
-    centres = saved(spark, centres.where("a <> b"), "buckets")
-    wide = centres.where("rows > 2").select("key", "a")
-    spread = described.where("key is not null").select("key", F.col("name").alias("b")).join(wide, "key").where("a <> b")
-    ties = described.where("other is not null").select(F.col("name").alias("a"), F.col("other").alias("b"))
-    meetings = centres.select("a", "b").union(spread.select("a", "b")).union(ties)
-    families = saved(spark, connected_components(spark, meetings).toDF("name", "family"), "families")
+    sizes = saved(spark, texts.mapInPandas(_describe(words), "id long, n long, name long, bits binary"), "shingle-sets")
+    entries = (sizes.agg(F.sum("n")).first()[0] or 0) * (100 - percent) / 100
+    ranges = max(1, round(entries / RANGE_ENTRIES), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    prefixes = texts.mapInPandas(_prefixes(percent, words, common_shingles(texts, words), ranges), "range int, keys binary, classes binary, names binary, ties binary")
+    meetings = saved(spark, prefixes.groupBy("range").applyInPandas(_meet, "a long, b long, tied boolean").distinct(), "meetings")
+    pairs = meetings.where("not tied").select("a", "b")
+    involved = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct()
+    maps = saved(spark, sizes.join(involved, "name").select("name", "n", "bits").dropDuplicates(["name"]), "bitmaps")
+    pairs = pairs.join(maps.toDF("a", "n", "bits_a"), "a").join(maps.toDF("b", "m", "bits_b"), "b")
+    pairs = pairs.where(_possible(percent)("bits_a", "n", "bits_b", "m")).select("a", "b")
+    families = connected_components(spark, pairs.union(meetings.where("tied").select("a", "b")))
+    families = saved(spark, families.toDF("name", "family"), "families")
 
     first = sizes.join(families, "name").groupBy("name", "family").agg(F.min("id").alias("id"))
     blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))

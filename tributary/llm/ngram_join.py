@@ -35,7 +35,9 @@ from tributary.llm.tables import read, saved
 # Common shingles are those in at least COMMON_TEXTS of about SAMPLE_TEXTS texts.
 SAMPLE_TEXTS, COMMON_TEXTS = 20_000, 4
 # Prefix entries that one task ties together at a time.
-RANGE_ENTRIES = 1_000_000
+RANGE_ENTRIES = 400_000
+# Texts whose prefixes one task holds at a time.
+HELD_TEXTS = 2500
 # Up to so many texts in a column are paired one by one.
 PAIRED_TEXTS = 24
 # Set in the size class of an entry that stands for more texts than itself.
@@ -123,9 +125,9 @@ def _prefixes(percent: int, words: int, common: np.ndarray, ranges: int):
     step = np.log(100 / percent)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for texts in (batch["text"].iloc[i : i + HELD_TEXTS] for batch in batches for i in range(0, len(batch), HELD_TEXTS)):
             keys, classes, names = [], [], []
-            for shingles in shingle_sets(batch["text"], words):
+            for shingles in shingle_sets(texts, words):
                 if len(shingles):
                     keys.append(prefix(shingles, percent, common))
                     classes.append(np.full(len(keys[-1]), int(np.log(len(shingles)) / step + 1e-9), np.uint8))

@@ -76,3 +76,11 @@ def test_replacements_are_literal_and_ordered(spark):
 )
 def test_parse_compact_ts(spark, text, expected):
     assert _one(spark, parse_compact_ts, text) == expected
+
+
+def test_a_timestamp_followed_by_a_line_end_is_null(spark):
+    from tributary.functions.timestamps import parse_compact_ts, parse_exact14_ts
+
+    # Made up for the test: fourteen digits and a stray carriage return or line feed.
+    df = spark.createDataFrame([("20260102030405\r",), ("20260102030405\n",)], "t string")
+    assert [tuple(r) for r in df.select(parse_compact_ts(df.t), parse_exact14_ts(df.t)).collect()] == [(None, None)] * 2

@@ -15,7 +15,7 @@ def parse_compact_ts(col: Column) -> Column:
     give NULL. Built from integer parts, so the result does not depend on the
     session time zone.
     """
-    digits = col.rlike(r"^[0-9]{14,}$")
+    digits = col.rlike(r"\A[0-9]{14,}\z")
 
     def part(start: int, length: int) -> Column:
         return F.substring(col, start, length).cast("int")
@@ -31,4 +31,4 @@ def parse_compact_ts(col: Column) -> Column:
 
 def parse_exact14_ts(col: Column) -> Column:
     """Parse exactly 14 digits ``yyyyMMddHHmmss``; anything else gives NULL."""
-    return F.when(col.rlike(r"^[0-9]{14}$"), parse_compact_ts(col))
+    return F.when(col.rlike(r"\A[0-9]{14}\z"), parse_compact_ts(col))

@@ -9,6 +9,7 @@ overridden. Loads write under a fresh folder of the session's checkpoint folder.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -188,6 +189,10 @@ def _full_job_spec(src: DataFrame, job_id: int, column: str) -> watermarks.JobSp
     return watermarks.JobSpec(job_id, field.name, watermarks.mark_kind(field), None, False, None, None, {})
 
 
+# Without fresh statistics a table is counted and gets a slice for so many rows.
+ROWS_PER_SLICE = 5_000_000
+
+
 def run_full_load(
     spark: SparkSession,
     src: DataFrame,
@@ -198,17 +203,21 @@ def run_full_load(
     key: str,
     resume: bool = False,
     mark_column: str | None = None,
+    where: str | None = None,
 ) -> ReplicationTarget:
     """Sliced full load of ``src`` into ``root`` with rank-bucket ranges on ``column``.
 
     With ``mark_column`` (an incremental job's first load) the job's watermark
     is written afterwards from that column's maximum read before extraction;
-    a plain full load keeps no watermark.
+    a plain full load keeps no watermark. ``where`` is the job's filter; the
+    mark is taken from unfiltered rows.
     """
     spec, new_max = None, None
     if mark_column is not None:
         spec = _full_job_spec(src, job_id, mark_column)
         new_max = watermarks.high_watermarks(src, [spec.column])[spec.column]
+    if where:
+        src = src.where(F.expr(f"({where})"))
     ranges = slicing.collect_ranges(slicing.disjoint_ranges(slicing.rank_bounds(src, column, n)))
     target = ReplicationTarget(spark, root)
     report = full_load(spark, target, src, spec, job_id, column, ranges, key, new_max, resume=resume)
@@ -217,6 +226,21 @@ def run_full_load(
     return target
 
 
+def keep_current(
+    spark: SparkSession, src: DataFrame, root: str, job_id: int, mark_column: str, key: str, where: str | None = None, n: int = 5
+) -> ReplicationTarget:
+    """One scheduled load of a target that lasts under ``root``: a full load the first time,
+    then the rows changed since the stored watermark. ``read_current(key)`` gives the target."""
+    target = ReplicationTarget(spark, root)
+    if target.current_version() is None:
+        return run_full_load(spark, src, root, job_id, key, n, key, mark_column=mark_column, where=where)
+    spec = replace(watermarks.continued(_full_job_spec(src, job_id, mark_column), target.read_watermark()), where_clause=where)
+    new_max = watermarks.high_watermarks(src, [spec.column])[spec.column]
+    if new_max is not None:
+        incremental_load(spark, target, src, spec, new_max, watermarks.extract_rows(src, spec, new_max))
+    return target
+
+
 def replicate_table_full(
     spark: SparkSession, tables_dir: str, job_id: int = FULL_JOB, column: str = "entry_id", n: int = 5
 ) -> DataFrame:
@@ -268,7 +292,7 @@ def replicate_job_group(
         watermarks.job_run_plan(group, wm)
         .join(catalog.table_load_plan(group, stats, vm, PLAN_AS_OF).select("job_id", "slice_count"), "job_id")
         .join(catalog.split_column_from_catalog(group, cat, vm), "job_id")
-        .join(group.select("job_id", "source_table"), "job_id")
+        .join(group.select("job_id", "source_table", F.nullif(F.trim("where_clause"), F.lit("")).alias("filter")), "job_id")
         .orderBy("job_id")
         .collect()
     )
@@ -294,13 +318,13 @@ def replicate_job_group(
         if column is None or watermarks.resolve_column(src, column) is None:
             column = slicing.best_split_column(src)
         column = watermarks.resolve_column(src, column).name
-        n = int(p["slice_count"] or 1)
+        n = int(p["slice_count"] or -(-src.count() // ROWS_PER_SLICE) or 1)
         key = src.columns[0]
         incremental = group_specs.get(job_id)
         mark = incremental.column if incremental is not None and p["load_kind"] == "INITIAL" else None
-        target = run_full_load(spark, src, f"{work}/{job_id}", job_id, column, n, key, mark_column=mark)
-        rows = target.read_current().count()
-        report.append((job_id, p["load_kind"], column, n, rows, rows, "SUCCESS"))
+        target = run_full_load(spark, src, f"{work}/{job_id}", job_id, column, n, key, mark_column=mark, where=p["filter"])
+        published = target.published()[-1]
+        report.append((job_id, p["load_kind"], column, n, published["source_rows"], published["target_rows"], published["status"]))
     return spark.createDataFrame(
         report,
         "job_id bigint, load_kind string, split_column string, slice_count int, source_rows bigint, target_rows bigint, status string",

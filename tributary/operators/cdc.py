@@ -440,15 +440,3 @@ def change_feed_rows(prestage: DataFrame, object_name: str, run_ts: datetime) ->
         .withColumn("last_updated", F.lit(run_ts).cast("timestamp_ntz"))
         .select(*FEED_COLUMNS)
     )
-
-
-def mark_fed(prestage: DataFrame, object_name: str, txn_id: int) -> DataFrame:
-    """The change log after a feed: fed rows become ``PROCESSED`` with the run id."""
-    fed = (F.col("object_name") == object_name) & (F.col("cdc_status") == "UNPROCESSED")
-    fed = F.coalesce(fed, F.lit(False))
-    return prestage.withColumns(
-        {
-            "cdc_status": F.when(fed, F.lit("PROCESSED")).otherwise(F.col("cdc_status")),
-            "cdc_exec_id": F.when(fed, F.lit(txn_id).cast("bigint")).otherwise(F.col("cdc_exec_id")),
-        }
-    )

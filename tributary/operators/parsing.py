@@ -95,15 +95,20 @@ def classify_lines(
         return F.split_part(prefix, F.lit(sep), F.lit(i + 1))
 
     # Stage 2: both candidate payloads and timestamps.
+    nine_fields = F.size(parts) == len(DELIMITED_FIELDS)
     parsed = cut.select(
         "*",
-        (F.size(parts) == len(DELIMITED_FIELDS)).alias("_nine"),
-        canonical_json(apply_replacements(repair_payload(_field(parts, 6), keep_unicode), rules)).alias("_p1_payload"),
+        nine_fields.alias("_nine"),
+        F.when(nine_fields, canonical_json(apply_replacements(repair_payload(_field(parts, 6), keep_unicode), rules))).alias("_p1_payload"),
         parse_compact_ts(_field(parts, 5)).alias("_p1_ts"),
         envelope_is_valid(prefix, payload, suffix, object_name, keep_unicode).alias("_env_ok"),
-        canonical_json(apply_replacements(clean_payload(payload, keep_unicode), rules)).alias("_p2_payload"),
         parse_compact_ts(head(5)).alias("_p2_ts"),
     )
+    # The second pass parses only what the first one left and the envelope allows.
+    left = F.col("_env_ok") & (F.col("_p1_payload").isNull() | F.col("_p1_ts").isNull())
+    parsed = parsed.select(
+        "*", F.when(left, canonical_json(apply_replacements(clean_payload(payload, keep_unicode), rules))).alias("_p2_payload")
+    )
     nine, env_ok = F.col("_nine"), F.col("_env_ok")
     p1_payload, p1_ts, p2_payload, p2_ts = (F.col(c) for c in ("_p1_payload", "_p1_ts", "_p2_payload", "_p2_ts"))
 

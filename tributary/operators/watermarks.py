@@ -14,7 +14,7 @@ and all of a table's counts are then taken in a single scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -136,6 +136,15 @@ def job_specs(source: DataFrame, jobs: DataFrame, watermarks: DataFrame, source_
     return specs
 
 
+def continued(spec: JobSpec, stored: DataFrame) -> JobSpec:
+    """The job with its stored watermark (one row, or none before the first load)."""
+    row = stored.first()
+    if row is None:
+        return spec
+    old = {c: row[c] for c in WATERMARK_COLUMNS if c not in ("job_id", "extract_type")}
+    return replace(spec, has_mark=True, mark_ts=row["to_ts"], mark_id=row["to_id"], old=old)
+
+
 def high_watermarks(source: DataFrame, columns: list[str]) -> dict[str, object]:
     """Maximum of each named column over the whole, unfiltered source, in one scan."""
     if not columns:

@@ -18,8 +18,9 @@ ends with exactly the rows of one uninterrupted run.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,10 +172,14 @@ def run_cdc(
 
     # 3. stage
     if s.merge_succeeds:
-        new_stage = upsert_stage(stage_in, merge_candidates(claimed), s.object_name, txn, s.run_ts)
+        try:
+            wh.write("stage", txn, upsert_stage(stage_in, merge_candidates(claimed), s.object_name, txn, s.run_ts).select(*STAGE_COLUMNS))
+        except Exception:
+            # The run is closed as one whose merge failed, with stage as it was; the error then goes on.
+            run_cdc(spark, wh, replace(s, merge_succeeds=False, until_step=None), landed, replacements)
+            raise
     else:
-        new_stage = stage
-    wh.write("stage", txn, new_stage.select(*STAGE_COLUMNS))
+        wh.write("stage", txn, stage.select(*STAGE_COLUMNS))
     if stop("stage"):
         return RunResult(txn, False)
 
@@ -185,7 +190,8 @@ def run_cdc(
             "record_sequence_id",
             "left",
         ).withColumns(
-            {c: F.coalesce(F.col(f"_n_{c}"), F.col(c)) for c in OUTCOME_COLUMNS if c != "record_sequence_id"}
+            # A claimed row takes the run's values as they are, NULL execution ids included.
+            {c: F.when(F.col("_n_status").isNotNull(), F.col(f"_n_{c}")).otherwise(F.col(c)) for c in OUTCOME_COLUMNS if c != "record_sequence_id"}
         )
         feed = wh.write("change_feed", txn, change_feed_rows(current, s.object_name, s.run_ts))
         wh.write(
@@ -237,7 +243,6 @@ def fifo_drain(
     first_txn_id: int,
     first_run_ts: datetime,
     between_runs: Callable[[CdcWarehouse, int], None] | None = None,
-    max_runs: int = 10_000,
 ) -> list[int]:
     """Repeat FIFO replay runs until one leaves nothing deferred.
 
@@ -245,20 +250,23 @@ def fifo_drain(
     ``between_runs`` is called before every run after the first, with the
     warehouse and the coming run id; the downstream consumer taking stage rows
     belongs there. Each run moves every key's queue by one change, so the number
-    of runs is the longest queue plus one.
+    of runs is the longest queue plus one. A run that defers as many changes as
+    the one before made no progress, and the drain fails.
     """
-    done = []
-    for k in range(max_runs):
+    done, before = [], None
+    for k in count():
         txn = first_txn_id + k
         if k > 0 and between_runs is not None:
             between_runs(wh, txn)
         settings = RunSettings(object_name, txn, first_run_ts + timedelta(seconds=k), mode="fifo")
         run_cdc(spark, wh, settings, None, None)
         done.append(txn)
-        deferred = wh.read("outcomes", txn).where(F.col("status") == "Deferred").limit(1).count()
+        deferred = wh.read("outcomes", txn).where(F.col("status") == "Deferred").count()
         if deferred == 0:
             return done
-    raise RuntimeError(f"FIFO drain did not finish within {max_runs} runs")
+        if deferred == before:
+            raise RuntimeError(f"FIFO run {txn} made no progress: {deferred} changes stay deferred")
+        before = deferred
 
 
 def feed_changes(wh: CdcWarehouse, object_name: str, txn_id: int, run_ts: datetime) -> DataFrame:

@@ -2,16 +2,16 @@
 
 Layout under a job's folder (on the shared storage the cluster checkpoints to):
 
-``slices/slice_id=<i>``   landed slices of a full load, one folder each
-``target/v=<run>``        published target versions; the newest passed one is current
-``published``             one row per publish: run, version path, counts, status
-``watermarks/run=<run>``  the job's watermark after each successful load
-
-A full load lands every slice in one distributed write partitioned by slice,
-checks which planned slices landed completely, re-extracts only the others and
-then publishes the union of all slices as a new target version. The previous
-version stays as the backup; the new one becomes current only when the count
-check passes. Slices landed by this run are dropped after publishing.
+``slices/load=<n>/slice_id=<i>``   landed slices of the n-th full load
+``target/v=<run>``                 published target versions and incremental parts
+``published``                      one row per publish, numbered in order
+``watermarks/mark=<n>``            the job's watermark after each successful load
+
+A full load lands every slice in one distributed write partitioned by slice and publishes the
+planned slices as a new target version. The previous version stays as the backup; the new one
+becomes current only when it holds exactly the source's rows. A load that stopped can be resumed:
+slices that did not land, or whose source rows have changed since, are extracted again.
+Incremental loads add parts to the current version, which readers see as one table.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tributary.operators.slicing import SliceRange, assign_slices
 from tributary.operators.watermarks import JobSpec, next_watermark, reconcile_counts, _empty_wm_schema
@@ -59,18 +58,34 @@ class ReplicationTarget:
         self.spark = spark
         self.root = root
 
+    def _numbers(self, folder: str, name: str) -> list[int]:
+        """Numbers of the sub-folders ``name=<number>``."""
+        path = os.path.join(self.root, folder)
+        if not _exists(self.spark, path):
+            return []
+        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        found = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(jpath)
+        names = [f.getPath().getName() for f in found]
+        return [int(n.split("=")[1]) for n in names if n.startswith(f"{name}=")]
+
+    @property
+    def load(self) -> int:
+        """Number of the newest full load."""
+        return max(self._numbers("slices", "load"), default=0)
+
     @property
     def slices_dir(self) -> str:
-        return os.path.join(self.root, "slices")
+        """Folder of the newest full load's slices."""
+        return self.load_dir(self.load)
 
-    def slice_dir(self, slice_id: int) -> str:
-        return os.path.join(self.slices_dir, f"slice_id={int(slice_id)}")
+    def load_dir(self, load: int) -> str:
+        return os.path.join(self.root, "slices", f"load={load}")
 
     def version_dir(self, run_id: str) -> str:
         return os.path.join(self.root, "target", f"v={run_id}")
 
     # -- landing ------------------------------------------------------------------
-    def land_slices(self, source: DataFrame, column: str, ranges: list[SliceRange], only: list[int] | None = None) -> None:
+    def land_slices(self, source: DataFrame, column: str, ranges: list[SliceRange], only: list[int] | None = None, load: int | None = None) -> None:
         """Write the source's rows into one folder per slice, in one distributed job.
 
         ``only`` lands just those slices, replacing their folders (dynamic
@@ -79,71 +94,84 @@ class ReplicationTarget:
         rows = assign_slices(source, column, ranges)
         if only is not None:
             rows = rows.where(F.col("slice_id").isin([int(s) for s in only]))
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        rows.write.mode("overwrite").partitionBy("slice_id").parquet(self.slices_dir)
+        path = self.load_dir(self.load if load is None else load)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slice_id").parquet(path)
 
-    def landed(self, schema_of: DataFrame) -> DataFrame:
+    def landed(self, schema_of: DataFrame, load: int | None = None) -> DataFrame:
         """Landed slice rows with their slice_id (empty when nothing landed)."""
         schema = T.StructType(list(schema_of.schema.fields) + [T.StructField("slice_id", T.IntegerType())])
-        if not _exists(self.spark, self.slices_dir):
+        path = self.load_dir(self.load if load is None else load)
+        if not _exists(self.spark, path) or not self._numbers(os.path.relpath(path, self.root), "slice_id"):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.slices_dir)
+        return self.spark.read.schema(schema).parquet(path)
 
     # -- publishing -----------------------------------------------------------------
-    def current_version(self) -> str | None:
+    def published(self) -> list:
+        """Successful publishes in order: number, kind (``full`` or ``part``), load and version folder."""
         path = os.path.join(self.root, "published")
         if not _exists(self.spark, path):
-            return None
-        row = (
-            self.spark.read.parquet(path).where(F.col("status") == "SUCCESS").orderBy(F.col("published_at").desc()).select("version").first()
-        )
-        return row["version"] if row else None
-
-    def publish(self, run_id: str, job_id: int, source_rows: int, drop_slices: bool) -> LoadReport:
-        """Union of all landed slices as a new target version, current only if the count check passes."""
-        backup = self.current_version()
-        version = self.version_dir(run_id)
-        union = self.spark.read.parquet(self.slices_dir).drop("slice_id")
-        union.write.mode("overwrite").parquet(version)
-        target = self.spark.read.parquet(version)
-        landed = self.spark.read.parquet(self.slices_dir)
-        check = reconcile_counts(self.spark, job_id, landed, target).first()
-        status = check["status"]
-        record = self.spark.createDataFrame(
-            [(run_id, version if status == "SUCCESS" else backup, int(check["source_rows"]), int(check["target_rows"]), status)],
-            "run_id string, version string, slice_rows bigint, target_rows bigint, status string",
-        ).withColumn("published_at", F.current_timestamp())
-        record.write.mode("append").parquet(os.path.join(self.root, "published"))
-        if status == "SUCCESS" and drop_slices:
-            _delete_own(self.spark, self.slices_dir)
-        return LoadReport(job_id, run_id, source_rows, int(check["target_rows"]), status, version if status == "SUCCESS" else backup)
-
-    def read_current(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
+            return []
+        return self.spark.read.parquet(path).where("status = 'SUCCESS'").orderBy("number").collect()
+
+    def _current(self) -> list[str]:
+        """Folders that make up the target: the newest full version and the parts added since."""
+        rows = self.published()
+        full = max((i for i, r in enumerate(rows) if r["kind"] == "full"), default=0)
+        return [r["version"] for r in rows[full:]]
+
+    def current_version(self) -> str | None:
+        return next(iter(self._current()), None)
+
+    def record(self, run_id: str, kind: str, load: int | None, version: str, source_rows: int, target_rows: int, status: str) -> None:
+        number = max((r["number"] for r in self.published()), default=0) + 1
+        row = (number, run_id, kind, load, version, source_rows, target_rows, status)
+        columns = "number bigint, run_id string, kind string, load bigint, version string, source_rows bigint, target_rows bigint, status string"
+        self.spark.createDataFrame([row], columns).write.mode("append").parquet(os.path.join(self.root, "published"))
+
+    def publish(self, run_id: str, job_id: int, landed: DataFrame, load: int, source_rows: int) -> LoadReport:
+        """The landed slices as a new target version, current only if it holds exactly the source's rows."""
+        backup, version = self.current_version(), self.version_dir(run_id)
+        landed.drop("slice_id").write.parquet(version)
+        check = reconcile_counts(self.spark, job_id, landed, self.spark.read.parquet(version)).first()
+        target_rows = int(check["target_rows"])
+        status = check["status"] if target_rows == source_rows else "WARNING"
+        self.record(run_id, "full", load, version, source_rows, target_rows, status)
+        return LoadReport(job_id, run_id, source_rows, target_rows, status, version if status == "SUCCESS" else backup)
+
+    def read_current(self, key: str | None = None) -> DataFrame:
+        """The published target. With ``key``, rows of later parts replace earlier rows of their key."""
+        versions = self._current()
+        if not versions:
             raise RuntimeError(f"nothing has been published under {self.root}")
-        return self.spark.read.parquet(version)
+        out = self.spark.read.parquet(versions[0])
+        for version in versions[1:]:
+            part = self.spark.read.parquet(version)
+            out = (out.join(part.select(key), key, "left_anti") if key else out).unionByName(part)
+        return out
 
     # -- watermarks -------------------------------------------------------------------
-    def write_watermark(self, run_id: str, row: tuple) -> DataFrame:
-        path = os.path.join(self.root, "watermarks", f"run={run_id}")
-        self.spark.createDataFrame([row], _empty_wm_schema()).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+    def write_watermark(self, row: tuple) -> None:
+        number = max(self._numbers("watermarks", "mark"), default=0) + 1
+        self.spark.createDataFrame([row], _empty_wm_schema()).write.parquet(os.path.join(self.root, "watermarks", f"mark={number}"))
 
     def read_watermark(self) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.root, "watermarks"))
+        """The newest watermark; no row before the first one."""
+        number = max(self._numbers("watermarks", "mark"), default=None)
+        if number is None:
+            return self.spark.createDataFrame([], _empty_wm_schema())
+        return self.spark.read.parquet(os.path.join(self.root, "watermarks", f"mark={number}"))
 
 
-def missing_slices(planned: DataFrame, landed: DataFrame, key: str) -> DataFrame:
-    """Planned slices whose landed rows differ from the planned ones, as sets of ``key``.
+def missing_slices(planned: DataFrame, landed: DataFrame, *key: str) -> DataFrame:
+    """Planned slices whose landed rows differ from the planned ones, as sets of ``key`` values.
 
     Planned and landed (key, slice_id) rows are unioned and aggregated per key,
     then per slice: one shuffle with map-side combining and no join.
     Returns slice_id, planned_rows, landed_rows for every slice that is not done.
     """
-    p = planned.select(key, "slice_id", F.lit(1).alias("_p"), F.lit(0).alias("_l"))
-    l = landed.select(key, "slice_id", F.lit(0).alias("_p"), F.lit(1).alias("_l"))
-    per_key = p.unionByName(l).groupBy("slice_id", key).agg(F.sum("_p").alias("_p"), F.sum("_l").alias("_l"))
+    p = planned.select(*key, "slice_id", F.lit(1).alias("_p"), F.lit(0).alias("_l"))
+    l = landed.select(*key, "slice_id", F.lit(0).alias("_p"), F.lit(1).alias("_l"))
+    per_key = p.unionByName(l).groupBy("slice_id", *key).agg(F.sum("_p").alias("_p"), F.sum("_l").alias("_l"))
     per_slice = per_key.groupBy("slice_id").agg(
         F.sum("_p").cast("bigint").alias("planned_rows"),
         F.sum("_l").cast("bigint").alias("landed_rows"),
@@ -167,24 +195,36 @@ def full_load(
     """Sliced full load: land (or, on resume, complete) the slices, publish, reconcile,
     then write the watermark as a first load.
 
-    ``key`` identifies rows, to check landed slices exactly against the plan.
+    With a new mark, rows that arrive above it during the load are left to the next one. A resume
+    goes on with the newest load unless that was published; ``key`` and the rows' content tell
+    which of its slices still equal the source.
     """
     run_id = uuid.uuid4().hex[:12]
-    fresh = not (resume and _exists(spark, target.slices_dir))
-    if fresh:
-        target.land_slices(source, column, ranges)
-    planned = assign_slices(source.select(key, column), column, ranges)
-    todo = [int(r["slice_id"]) for r in missing_slices(planned, target.landed(source), key).collect()]
-    if todo:
-        target.land_slices(source, column, ranges, only=todo)
-        if missing_slices(planned, target.landed(source), key).limit(1).count() > 0:
-            raise RuntimeError("slices are still incomplete after re-extraction; nothing is published")
+    if job is not None and new_max is not None:
+        source = source.where(F.col(job.column).isNull() | (F.col(job.column) <= F.lit(new_max)))
+    load, todo = target.load, []
+    resume = resume and load in target._numbers("slices", "load") and load not in {r["load"] for r in target.published()}
+    if resume:
+        content = F.xxhash64(*[F.col(c) for c in source.columns]).alias("_content")
+        planned = assign_slices(source, column, ranges).select(key, content, "slice_id")
+        landed = target.landed(source, load).select(key, content, "slice_id")
+        todo = [int(r["slice_id"]) for r in missing_slices(planned, landed, key, "_content").collect()]
+        if todo:
+            target.land_slices(source, column, ranges, only=todo, load=load)
+        ids = [r["slice_id"] for r in planned.select("slice_id").distinct().collect()]
+        landed = target.landed(source, load).where(F.col("slice_id").isin(ids))
+    else:
+        load += 1
+        target.land_slices(source, column, ranges, load=load)
+        landed = target.landed(source, load)
     source_rows = source.count()
-    report = target.publish(run_id, job_id, source_rows, drop_slices=fresh)
+    report = target.publish(run_id, job_id, landed, load, source_rows)
     report.reextracted = todo
-    if report.status == "SUCCESS" and report.target_rows >= source_rows and job is not None:
-        first_load = JobSpec(job.job_id, job.column, job.kind, None, False, None, None, {})
-        target.write_watermark(run_id, next_watermark(first_load, new_max))
+    if report.status == "SUCCESS":
+        if not resume:
+            _delete_own(spark, target.load_dir(load))
+        if job is not None and new_max is not None:
+            target.write_watermark(next_watermark(JobSpec(job.job_id, job.column, job.kind, None, False, None, None, {}), new_max))
     return report
 
 
@@ -196,21 +236,18 @@ def incremental_load(
     new_max,
     extract: DataFrame,
 ) -> tuple[LoadReport, DataFrame]:
-    """Append the extracted rows to the target, reconcile exactly, and advance the
-    watermark only when the target holds at least the source's rows."""
+    """Add the extracted rows to the published target, reconcile exactly, and advance the
+    watermark only when the target holds at least the source's rows.
+
+    A source without any mark leaves the watermark as it is.
+    """
     run_id = uuid.uuid4().hex[:12]
-    path = os.path.join(target.root, "target", f"load={run_id}")
-    extract.write.mode("overwrite").parquet(path)
-    appended = spark.read.parquet(path)
+    path = target.version_dir(run_id)
+    extract.write.parquet(path)
+    appended = spark.read.schema(extract.schema).parquet(path)
     check = reconcile_counts(spark, job.job_id, extract, appended).first()
     report = LoadReport(job.job_id, run_id, int(check["source_rows"]), int(check["target_rows"]), check["status"], path)
-    if report.status == "SUCCESS":
-        target.write_watermark(run_id, next_watermark(job, new_max))
+    target.record(run_id, "part", None, path, report.source_rows, report.target_rows, report.status)
+    if report.status == "SUCCESS" and new_max is not None:
+        target.write_watermark(next_watermark(job, new_max))
     return report, appended
-
-
-def has_rows(df: DataFrame) -> bool:
-    try:
-        return df.limit(1).count() > 0
-    except AnalysisException:
-        return False

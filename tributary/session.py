@@ -20,12 +20,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the session options the jobs rely on (AQE, UTC, dynamic overwrite)."""
+    """Set the session options the jobs rely on (AQE, UTC)."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
 

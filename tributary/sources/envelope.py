@@ -53,7 +53,7 @@ def envelope_columns(line: Column, sep: str = "|") -> dict[str, Column]:
     return {
         "prefix": F.when(found, F.substring(line, F.lit(1), open_at - 1)),
         "payload_text": F.when(found, F.substring(line, payload_start, close_brace - payload_start + 1)),
-        "suffix": F.when(found, F.substring(line, close_brace + len(sep) + 1, F.lit(1 << 30))),
+        "suffix": F.when(found, F.substring(line, close_brace + len(sep) + 1, F.length(line))),
     }
 
 

@@ -37,16 +37,8 @@ def read_landing_lines(lines: DataFrame) -> DataFrame:
     line numbers repeat can hold repeats, and they are found from the key
     columns alone: just their lines go through the dedup shuffle, while every
     other line (and its payload text) passes through where it was read.
-
-    Parsing lines is CPU-bound, so when the input has fewer partitions than
-    the cluster has task slots (a small input in a few row groups), the lines
-    are first spread round-robin over that many partitions; large inputs keep
-    their scan splits.
     """
     base = lines.select("file_path", "line_number", "line")
-    slots = lines.sparkSession.sparkContext.defaultParallelism
-    if base.rdd.getNumPartitions() < slots:
-        base = base.repartition(slots)
     per_file = base.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("_rows"), F.count_distinct("line_number").alias("_numbers")
     )

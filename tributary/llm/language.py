@@ -24,7 +24,7 @@ from tributary.llm.tables import read
 PROFILE_SIZE = 400
 # Labelled texts per language from which profiles are learned.
 TRAINING_TEXTS = 3000
-GROUP_CHARS = 500_000
+GROUP_CHARS = 200_000
 UNKNOWN = "und"
 
 

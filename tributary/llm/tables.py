@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tributary.session import new_work_dir
 
 
+# Rows that go to Python at a time while a table is written; texts are far larger than usual rows.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table of the corpus folder."""
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -18,5 +23,10 @@ def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     Later steps then survive lost executors without repeating the work before this point.
     """
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
     return spark.read.schema(df.schema).parquet(path)

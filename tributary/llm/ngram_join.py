@@ -7,7 +7,8 @@ where a link is possible:
 2. Similar sets overlap so much that the first shingles of both, in any common order, share
    one. Only columns of these prefixes can make a link. Shingles that a sample shows to be common
    come last in the order, so shared passages hardly ever meet; the choice affects speed alone.
-   Texts that meet in a column are paired if their sizes allow a link and their bitmaps, one
+   Texts that meet in a column are paired if the shingles from there on can still give the
+   overlap that their sizes need, and their bitmaps, one
    bit per hashed shingle, do not differ in more places than similar sets could. Where very many
    texts meet, each task ties them to one of its own and sends only that one on, so a column
    that holds a third of all texts is never gathered or paired out.
@@ -38,14 +39,15 @@ SAMPLE_TEXTS, COMMON_TEXTS = 20_000, 4
 RANGE_ENTRIES = 400_000
 # Up to so many texts in a column are paired one by one.
 PAIRED_TEXTS = 24
-# Set in the size class of an entry that stands for more texts than itself.
-STANDS_FOR_MORE = np.uint8(128)
+# An entry holds its set's size and its place in the prefix, 32 bits each; the top bit is set
+# where it stands for more texts than itself.
+STANDS_FOR_MORE = np.uint64(1 << 63)
 # Texts in a block; the blocks of one family share about BLOCK_TEXTS / ANCHOR_SHARE texts.
 BLOCK_TEXTS = 200
 ANCHOR_SHARE = 20
 
 
-def needed_overlap(n: np.ndarray, m: int, percent: int) -> np.ndarray:
+def needed_overlap(n: np.ndarray, m: np.ndarray | int, percent: int) -> np.ndarray:
     """The smallest overlap at which sets of sizes n and m reach the similarity."""
     return -((-percent * (n + m)) // (100 + percent))
 
@@ -78,26 +80,26 @@ def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
     return np.sort(sums.where(F.col("n") >= COMMON_TEXTS).select("shingle").toPandas()["shingle"].to_numpy(np.int64).astype(np.uint64))
 
 
-def _gathered(keys: np.ndarray, classes: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _gathered(keys: np.ndarray, entries: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Entries sorted by column, where long columns have one entry left, and the pairs that tie the others to it."""
     order = np.lexsort((names, keys))
-    keys, classes, names = keys[order], classes[order], names[order]
+    keys, entries, names = keys[order], entries[order], names[order]
     again = np.zeros(len(keys), bool)
-    again[1:] = (keys[1:] == keys[:-1]) & (names[1:] == names[:-1]) & (classes[1:] == classes[:-1])
-    keys, classes, names = keys[~again], classes[~again], names[~again]
+    again[1:] = (keys[1:] == keys[:-1]) & (names[1:] == names[:-1]) & (entries[1:] == entries[:-1])
+    keys, entries, names = keys[~again], entries[~again], names[~again]
     _, first, size = np.unique(keys, return_index=True, return_counts=True)
-    more = np.maximum.reduceat(classes, first) >= STANDS_FOR_MORE if len(keys) else np.empty(0, bool)
+    more = np.maximum.reduceat(entries, first) >= STANDS_FOR_MORE if len(keys) else np.empty(0, bool)
     long = np.repeat((size > PAIRED_TEXTS) | more & (size > 1), size)
     centre = np.repeat(names[first], size)
     ties = np.unique(np.stack((names, centre), axis=1)[long & (names != centre)], axis=0)
     kept = ~long
     kept[first] = True
-    return keys[kept], np.where(long, classes | STANDS_FOR_MORE, classes)[kept], names[kept], ties
+    return keys[kept], np.where(long, entries | STANDS_FOR_MORE, entries)[kept], names[kept], ties
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    """One bit per hashed shingle, in a map of at least two bits per shingle; its size is a power of two."""
-    size = 1 << max(6, int(2 * len(shingles) - 1).bit_length() if len(shingles) else 6)
+    """One bit per hashed shingle, in a map of at least one bit per shingle; its size is a power of two."""
+    size = 1 << max(6, len(shingles).bit_length())
     bits = np.zeros(size, np.uint8)
     bits[(mix(shingles + np.uint64(1)) % np.uint64(size)).astype(np.int64)] = 1
     return np.packbits(bits.reshape(-1, 8)).tobytes()
@@ -120,38 +122,39 @@ def _describe(words: int):
 
 
 def _prefixes(percent: int, words: int, common: np.ndarray, ranges: int):
-    step = np.log(100 / percent)
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, classes, names = [], [], []
+            keys, entries, names = [], [], []
             for shingles in shingle_sets(batch["text"], words):
                 if len(shingles):
                     keys.append(prefix(shingles, percent, common))
-                    classes.append(np.full(len(keys[-1]), int(np.log(len(shingles)) / step + 1e-9), np.uint8))
+                    entries.append(np.arange(len(keys[-1]), dtype=np.uint64) + np.uint64(len(shingles) << 32))
                     names.append(np.full(len(keys[-1]), _set_name(shingles), np.int64))
             if not keys:
                 continue
-            keys, classes, names, ties = _gathered(np.concatenate(keys), np.concatenate(classes), np.concatenate(names))
+            keys, entries, names, ties = _gathered(np.concatenate(keys), np.concatenate(entries), np.concatenate(names))
             bounds = np.searchsorted(keys, (np.arange(1, ranges, dtype=np.float64) * (2.0**64 / ranges)).astype(np.uint64))
-            parts = [np.split(column, bounds) for column in (keys, classes, names)]
+            parts = [np.split(column, bounds) for column in (keys, entries, names)]
             rows = [(i, k.tobytes(), c.tobytes(), n.tobytes(), b"") for i, (k, c, n) in enumerate(zip(*parts)) if len(k)]
             rows += [(int(t[0, 0]) % ranges, b"", b"", b"", t.tobytes()) for t in np.array_split(ties, -(-len(ties) // 100_000) or 1) if len(t)]
-            yield pd.DataFrame(rows, columns=["range", "keys", "classes", "names", "ties"])
+            yield pd.DataFrame(rows, columns=["range", "keys", "entries", "names", "ties"])
 
     return run
 
 
-def _meet(rows: pd.DataFrame) -> pd.DataFrame:
+def _meet(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Pairs (a, b) that meet in a column; ``tied`` ones stand for more pairs than themselves."""
-    keys, classes, names = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("keys", np.uint64), ("classes", np.uint8), ("names", np.int64)))
-    keys, classes, names, ties = _gathered(keys, classes, names)
+    keys, entries, names = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("keys", np.uint64), ("entries", np.uint64), ("names", np.int64)))
+    keys, entries, names, ties = _gathered(keys, entries, names)
     ties = np.unique(np.concatenate((ties, np.frombuffer(b"".join(rows["ties"]), np.int64).reshape(-1, 2))), axis=0)
+    sizes, places = (entries & ~STANDS_FOR_MORE) >> np.uint64(32), entries & np.uint64(0xFFFFFFFF)
+    sizes, rest = sizes.astype(np.int64), (sizes - places).astype(np.int64)
     pairs = [np.empty((0, 2), np.int64)]
     for apart in range(1, PAIRED_TEXTS):
-        # Similar sets are of the same or of neighbouring size classes.
-        near = (keys[apart:] == keys[:-apart]) & (np.abs(classes[apart:].astype(int) - classes[:-apart]) <= 1)
-        pairs.append(np.stack((names[apart:], names[:-apart]), axis=1)[near])
+        at = np.flatnonzero(keys[apart:] == keys[:-apart])
+        # Shingles before the first shared one are in one set only.
+        enough = np.minimum(rest[at], rest[at + apart]) >= needed_overlap(sizes[at], sizes[at + apart], percent)
+        pairs.append(np.stack((names[at + apart], names[at]), axis=1)[enough & (names[at] != names[at + apart])])
     pairs = np.unique(np.concatenate(pairs), axis=0)
     both = np.concatenate((ties, pairs))
     return pd.DataFrame({"a": both[:, 0], "b": both[:, 1], "tied": np.arange(len(both)) < len(ties)})
@@ -238,8 +241,8 @@ def similar_classes(spark: SparkSession, docs: DataFrame, id_col: str, text_col:
     sizes = saved(spark, texts.mapInPandas(_describe(words), "id long, n long, name long, bits binary"), "shingle-sets")
     entries = (sizes.agg(F.sum("n")).first()[0] or 0) * (100 - percent) / 100
     ranges = max(1, round(entries / RANGE_ENTRIES), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    prefixes = texts.mapInPandas(_prefixes(percent, words, common_shingles(texts, words), ranges), "range int, keys binary, classes binary, names binary, ties binary")
-    meetings = saved(spark, prefixes.groupBy("range").applyInPandas(_meet, "a long, b long, tied boolean").distinct(), "meetings")
+    prefixes = texts.mapInPandas(_prefixes(percent, words, common_shingles(texts, words), ranges), "range int, keys binary, entries binary, names binary, ties binary")
+    meetings = saved(spark, prefixes.groupBy("range").applyInPandas(lambda rows: _meet(rows, percent), "a long, b long, tied boolean").distinct(), "meetings")
     pairs = meetings.where("not tied").select("a", "b")
     involved = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct()
     maps = saved(spark, sizes.join(involved, "name").select("name", "n", "bits").dropDuplicates(["name"]), "bitmaps")

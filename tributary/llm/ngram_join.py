@@ -5,8 +5,9 @@ where a link is possible:
 
 1. Texts with equal shingle sets are one row of the matrix.
 2. Similar sets overlap so much that the first shingles of both, in any common order, share
-   one. Only columns of these prefixes can make a link. Shingles that a sample shows to be common
-   come last in the order, so shared passages hardly ever meet; the choice affects speed alone.
+   one. Only columns of these prefixes can make a link. Rare shingles come first in the order, so
+   texts that share common phrases hardly ever meet. How rare a shingle is comes from a table of
+   fixed size that counts the hashed shingles of all texts; it affects speed alone.
    Texts that meet in a column are paired if the shingles from there on can still give the
    overlap that their sizes need, and their bitmaps, one
    bit per hashed shingle, do not differ in more places than similar sets could. Where very many
@@ -21,10 +22,12 @@ where a link is possible:
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -33,8 +36,9 @@ from tributary.llm.components import connected_components
 from tributary.llm.shingles import mix, shingle_sets
 from tributary.llm.tables import read, saved
 
-# Common shingles are those in at least COMMON_TEXTS of about SAMPLE_TEXTS texts.
-SAMPLE_TEXTS, COMMON_TEXTS = 20_000, 4
+# Counters of hashed shingles, in slices that are summed apart. A counter is never below the number
+# of texts that hold one of its shingles, whatever the size of the corpus.
+COUNTERS, SLICES = 1 << 23, 32
 # Prefix entries that one task ties together at a time.
 RANGE_ENTRIES = 400_000
 # Up to so many texts in a column are paired one by one.
@@ -52,12 +56,14 @@ def needed_overlap(n: np.ndarray, m: np.ndarray | int, percent: int) -> np.ndarr
     return -((-percent * (n + m)) // (100 + percent))
 
 
-def prefix(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
-    """The shingles of a set that are first in the common order, so many that similar sets share one of them."""
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles + np.uint64(2)) % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def prefix(shingles: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a set, so many that similar sets share one of them."""
     length = len(shingles) - -(-percent * len(shingles) // 100) + 1
-    at = np.minimum(np.searchsorted(common, shingles), max(len(common) - 1, 0))
-    last = common[at] == shingles if len(common) else np.zeros(len(shingles), bool)
-    return np.concatenate((shingles[~last], shingles[last]))[:length]
+    return shingles[np.argsort(counts[_counter(shingles)], kind="stable")[:length]]
 
 
 def _set_name(shingles: np.ndarray) -> int:
@@ -65,19 +71,23 @@ def _set_name(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles)))[0].astype(np.int64)) if len(shingles) else 0
 
 
-def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
-    """Sorted hashes of shingles that a sample of rows (id, text) shows to be common."""
+def shingle_counts(slices: DataFrame, shingles: int) -> np.ndarray:
+    """All counters, summed over rows (slice, counts) and scaled so that usual ones fit 16 bits."""
+    unit = max(1, shingles // COUNTERS // 1000)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            sets = list(shingle_sets(batch["text"], words))
-            found, n = np.unique(np.concatenate(sets), return_counts=True)
-            yield pd.DataFrame({"shingle": found.astype(np.int64), "n": n})
+            for i, counts in zip(batch["slice"], batch["counts"]):
+                sums[i] = sums.get(i, 0) + np.frombuffer(zlib.decompress(counts), np.uint32).astype(np.int64)
+        rows = [(i, np.minimum(s // unit, 65535).astype(np.uint16).tobytes()) for i, s in sums.items()]
+        yield pd.DataFrame(rows, columns=["slice", "counts"])
 
-    share = SAMPLE_TEXTS / max(texts.count(), 1)
-    sample = texts.where(F.pmod(F.xxhash64(F.lit("common"), "id"), F.lit(1_000_000)) < share * 1_000_000)
-    sums = sample.mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    return np.sort(sums.where(F.col("n") >= COMMON_TEXTS).select("shingle").toPandas()["shingle"].to_numpy(np.int64).astype(np.uint64))
+    summed = slices.repartition("slice").mapInPandas(total, "slice int, counts binary").toPandas()
+    out = np.zeros((SLICES, COUNTERS // SLICES), np.uint16)
+    for i, counts in zip(summed["slice"], summed["counts"]):
+        out[i] = np.frombuffer(counts, np.uint16)
+    return out.ravel()
 
 
 def _gathered(keys: np.ndarray, entries: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -113,21 +123,30 @@ def may_link(a: bytes, n: int, b: bytes, m: int, percent: int) -> bool:
 
 
 def _describe(words: int):
+    """A row for each text, then the task's counters in a row for each slice."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
-            sets = [(len(s), _set_name(s), bitmap(s)) for s in shingle_sets(batch["text"], words)]
-            yield pd.DataFrame(sets, columns=["n", "name", "bits"]).assign(id=batch["id"].to_numpy())
+            rows = []
+            for shingles in shingle_sets(batch["text"], words):
+                rows.append((len(shingles), _set_name(shingles), bitmap(shingles)))
+                np.add.at(counts, _counter(shingles), np.uint32(1))
+            out = pd.DataFrame(rows, columns=["n", "name", "bits"])
+            yield out.assign(id=batch["id"].astype("Int64").to_numpy(), slice=None, counts=None)
+        slices = [(i, zlib.compress(part.tobytes(), 1)) for i, part in enumerate(np.split(counts, SLICES)) if part.any()]
+        yield pd.DataFrame(slices, columns=["slice", "counts"]).assign(id=None, n=None, name=None, bits=None)
 
     return run
 
 
-def _prefixes(percent: int, words: int, common: np.ndarray, ranges: int):
+def _prefixes(percent: int, words: int, counts: Broadcast[np.ndarray], ranges: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys, entries, names = [], [], []
             for shingles in shingle_sets(batch["text"], words):
                 if len(shingles):
-                    keys.append(prefix(shingles, percent, common))
+                    keys.append(prefix(shingles, percent, counts.value))
                     entries.append(np.arange(len(keys[-1]), dtype=np.uint64) + np.uint64(len(shingles) << 32))
                     names.append(np.full(len(keys[-1]), _set_name(shingles), np.int64))
             if not keys:
@@ -238,10 +257,14 @@ def similar_classes(spark: SparkSession, docs: DataFrame, id_col: str, text_col:
     link with nothing; a row without id keeps a null class unless linked documents have ids.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sizes = saved(spark, texts.mapInPandas(_describe(words), "id long, n long, name long, bits binary"), "shingle-sets")
-    entries = (sizes.agg(F.sum("n")).first()[0] or 0) * (100 - percent) / 100
+    described = texts.mapInPandas(_describe(words), "id long, n long, name long, bits binary, slice int, counts binary")
+    described = saved(spark, described, "shingle-sets")
+    sizes = described.where("slice is null").select("id", "n", "name", "bits")
+    shingles = sizes.agg(F.sum("n")).first()[0] or 0
+    counts = spark.sparkContext.broadcast(shingle_counts(described.where("slice is not null").select("slice", "counts"), shingles))
+    entries = shingles * (100 - percent) / 100
     ranges = max(1, round(entries / RANGE_ENTRIES), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    prefixes = texts.mapInPandas(_prefixes(percent, words, common_shingles(texts, words), ranges), "range int, keys binary, entries binary, names binary, ties binary")
+    prefixes = texts.mapInPandas(_prefixes(percent, words, counts, ranges), "range int, keys binary, entries binary, names binary, ties binary")
     meetings = saved(spark, prefixes.groupBy("range").applyInPandas(lambda rows: _meet(rows, percent), "a long, b long, tied boolean").distinct(), "meetings")
     pairs = meetings.where("not tied").select("a", "b")
     involved = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct()

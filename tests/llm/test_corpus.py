@@ -18,6 +18,7 @@ from tributary.llm import (
     ngram_join,
     packing,
     resampling,
+    tables,
     token_counts,
     toxicity,
 )
@@ -79,6 +80,17 @@ def test_similar_classes_equal_all_pairs(spark, docs, texts, size, percent, monk
     assert ngram_join.similar_classes(spark, empty(docs), "doc_id", "text").count() == 0
 
 
+def test_rows_are_split_by_a_bitmap_of_ids(spark):
+    rows = spark.range(-3000, 3000).selectExpr("id as doc_id", "'x' as _note").union(spark.sql("select cast(null as long), 'x'"))
+    ids = spark.range(-3000, 3000, 7)
+    possible, others = tables.split_by_ids(rows, "doc_id", ids.union(spark.sql("select cast(null as long)")))
+    found, rest = ([r["doc_id"] for r in part.collect()] for part in (possible, others))
+    assert set(range(-3000, 3000, 7)) <= set(found) and len(found) < 900
+    assert len(found) + len(rest) == 6001 and None in rest and possible.columns == rows.columns
+    assert tables.split_by_ids(rows, "doc_id", ids.limit(0))[0].count() == 0
+    assert tables.without_ids(rows, "doc_id", ids.toDF("doc_id")).count() == 6001 - ids.count()
+
+
 def test_shingles_are_runs_of_words():
     one, two, three = shingle_sets(["A b c d", "a  b\tc", None], 3)
     assert len(one) == 2 and len(two) == 1 and two[0] in one and len(three) == 0

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.tables import read, saved
+from tributary.llm.tables import read, saved, without_ids
 
 # One edit is allowed per so many characters, which is also about the length of a piece.
 CHARS_PER_EDIT = 20
@@ -119,7 +119,7 @@ def find_items(docs: DataFrame, items: DataFrame, chars_per_edit: int = CHARS_PE
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = saved(spark, find_items(docs, read(spark, tables_dir, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, "doc_id", leaks)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.tables import read, saved
+from tributary.llm.tables import read, saved, without_ids
 
 BLOCK_CHARS = 4096
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -94,7 +94,7 @@ def copy_groups(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str | None = None) -> DataFrame:
     """Documents without those that equal one with a larger doc_id."""
     dropped = copy_groups(spark, docs, "doc_id", "text").where("not kept").select(F.col("id").alias("doc_id"))
-    return docs.join(saved(spark, dropped, "copies"), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, "doc_id", saved(spark, dropped, "copies"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql.functions import pandas_udf
 
 from tributary.llm.components import connected_components
 from tributary.llm.shingles import mix, shingle_sets
-from tributary.llm.tables import read, saved
+from tributary.llm.tables import read, saved, split_by_ids, without_ids
 
 # Counters of hashed shingles, in slices that are summed apart. A counter is never below the number
 # of texts that hold one of its shingles, whatever the size of the corpus.
@@ -279,7 +279,8 @@ def similar_classes(spark: SparkSession, docs: DataFrame, id_col: str, text_col:
     slot = F.pmod(F.xxhash64("name"), F.col("blocks") * ANCHOR_SHARE)
     members = first.join(blocks, "family").withColumn("anchor", (slot == 0) & (F.col("blocks") > 1))
     members = saved(spark, members.withColumn("block", F.pmod(F.xxhash64("name", F.lit(1)), "blocks")), "members")
-    sets = saved(spark, texts.join(members, "id").dropDuplicates(["name"]), "family-texts")
+    in_families, _ = split_by_ids(texts, "id", members.select("id"))
+    sets = saved(spark, in_families.join(members, "id").dropDuplicates(["name"]), "family-texts")
 
     where = F.when(F.col("anchor"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
     links = sets.withColumn("block", F.explode(where)).groupBy("family", "block").applyInPandas(_link_blocks(percent, words), "a long, b long")
@@ -309,7 +310,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str | Non
     """Documents without those that have a near copy with a smaller doc_id."""
     classes = similar_classes(spark, docs, "doc_id", "text")
     copies = saved(spark, classes.where("component_id <> id").select(F.col("id").alias("doc_id")), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, "doc_id", copies)
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

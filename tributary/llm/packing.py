@@ -21,6 +21,8 @@ from tributary.llm.vocabulary import byte_encoder, tokenizer_file
 SEQUENCE_TOKENS = 1024
 # Tokens in one task's stretch of the curve; its last sequence is the only padded one.
 STRETCH_TOKENS = 4_000_000
+# Documents that are cut at a time.
+CUT_ROWS = 500
 DIMENSIONS, BITS = 3, 16
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -74,7 +76,7 @@ def _encode(path: str, end: int):
 def _cut(size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filled = 0
-        for batch in batches:
+        for batch in (rows[i : i + CUT_ROWS] for rows in batches for i in range(0, len(rows), CUT_ROWS)):
             batch = batch[batch["tokens"] > 0]
             if not len(batch):
                 continue

@@ -39,7 +39,7 @@ TEXT_TYPE_PREFIXES = ("VARCHAR", "CHAR")
 def with_base_schema(jobs: DataFrame, view_map: DataFrame) -> DataFrame:
     """Jobs with ``base_schema``: the schema behind a view schema, else the job's own."""
     views = view_map.select(F.col("view_schema_name").alias("_view"), F.col("db_schema_name").alias("_base"))
-    return jobs.join(F.broadcast(views), jobs["source_schema"] == views["_view"], "left").select(
+    return jobs.join(views, jobs["source_schema"] == views["_view"], "left").select(
         jobs["*"], F.coalesce(F.col("_base"), F.col("source_schema")).alias("base_schema")
     )
 

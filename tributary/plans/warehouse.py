@@ -156,8 +156,8 @@ class CdcWarehouse:
 def _overlay(log: DataFrame, updates: DataFrame | None, columns: list[str], order: dict, tag: str) -> DataFrame:
     """Lay the latest update per sequence id (by run order) over the log's columns.
 
-    Run order comes from a small table with one row per finished run, broadcast
-    to the updates.
+    Run order comes from a table with one row per finished run; its measured size
+    decides how it is joined.
     """
     if updates is None:
         return log
@@ -166,7 +166,7 @@ def _overlay(log: DataFrame, updates: DataFrame | None, columns: list[str], orde
     fields = [c for c in columns if c != "record_sequence_id"]
     latest = (
         updates.withColumn("run", F.col("run").cast("bigint"))
-        .join(F.broadcast(ranks), "run")
+        .join(ranks, "run")
         .groupBy("record_sequence_id")
         .agg(F.max_by(F.struct(*fields), F.col("_rank")).alias(tag))
     )

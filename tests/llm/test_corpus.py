@@ -226,6 +226,82 @@ def test_licences_follow_sentence_rules(spark):
     assert got == {1: ["MIT"], 2: ["Apache-2.0"], 3: ["BSD-3-Clause"], 4: []}
 
 
+APACHE_NOTICE = """Copyright 2020 A. Writer
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+MIT_NOTICE = """MIT License
+
+Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+BSD_NOTICE = """Copyright (c) 2020, A. Writer
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+BSD_NAMES = """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+GPL_NOTICE = """Copyright (C) 2020  A. Writer
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+
+
+def test_wrapped_and_commented_notices_are_found(spark):
+    notices = {
+        "Apache-2.0": APACHE_NOTICE,
+        "MIT": MIT_NOTICE,
+        "BSD-2-Clause": BSD_NOTICE,
+        "BSD-3-Clause": BSD_NOTICE + BSD_NAMES,
+        "GPL-3.0-or-later": GPL_NOTICE,
+        "GPL-2.0-or-later": GPL_NOTICE.replace("software:", "software;").replace("Foundation,", "Foundation;").replace("version 3", "version 2"),
+    }
+    # Every rule's sentences, broken into short lines.
+    cases = [(name, "\n".join(" ".join(licences.SENTENCES[k] for k in rule).split(" "))) for name, rule in licences.RULES]
+    for name, notice in notices.items():
+        lines = notice.split("\n")
+        cases += [(name, notice), (name, notice.replace("\n", "\r\n"))]
+        cases += [(name, "\n".join(f"{mark} {line}".rstrip() for line in lines) + "\nx = 1") for mark in ("#", "//", " *", "--", "   ")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    got = {r["doc_id"]: r["licences"] for r in licences.licence_notices(docs).collect()}
+    assert got == {i: [name] for i, (name, _) in enumerate(cases)}
+
+
+def test_parts_of_other_sentences_are_no_notice(spark):
+    texts = ["It is not licensed under the MIT License.", "None of it is\nlicensed under the MIT License.", "Licensed under the MIT License or another one."]
+    assert licences.licence_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).count() == 0
+
+
 def test_resampling_prefers_text_like_the_target(spark):
     rng = random.Random(4)
     good, other = [words(rng, 50, "abcd") for _ in range(100)], [words(rng, 50, "wxyz") for _ in range(100)]

@@ -6,6 +6,8 @@ order, are matched against rules: each licence is an ordered run of sentence ide
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,14 +60,28 @@ RULES = [
 ]
 
 
-def _plain(text: Column) -> Column:
-    """Lower-case words and numbers with one space between them."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+def marked_words(text: Column) -> Column:
+    """Lower-case words and numbers with one space between them, or ``|`` where a sentence may start or end.
+
+    That is at a sentence end or colon, a blank line, and a line break before a capital letter.
+    Comment marks at line starts do not count as text.
+    """
+    spaced = F.regexp_replace(text, r"[^\p{L}\p{N}.!?:\n]+", " ")
+    borders = F.regexp_replace(spaced, r"[.!?:](?=[ \n]|\z)|\n(?= ?(?:\n|\p{Lu}))", "|")
+    words = F.regexp_replace(F.lower(borders), r"[^\p{L}\p{N}|]+", " ")
+    return F.regexp_replace(F.concat(F.lit("|"), words, F.lit("|")), r"[ |]*\|[ |]*", "|")
 
 
-def sentences(text: Column) -> Column:
-    """The text cut after sentence ends and colons; a line break inside a sentence does not cut it."""
-    return F.split(text, r"(?<=[.!?:])\s+|\n\s*\n|\n(?=\p{Lu})")
+def sentence_ids(text: Column) -> Column:
+    """Identifiers of the known sentences in a text, in order.
+
+    A known sentence starts and ends at a border, and any borders may lie inside it, so wrapped
+    notices and addresses on a line of their own are found.
+    """
+    known = {" ".join(re.findall("[a-z0-9]+", sentence.lower())): name for name, sentence in SENTENCES.items()}
+    pattern = r"\|(" + "|".join(plain.replace(" ", "[ |]") for plain in sorted(known, key=len, reverse=True)) + r")(?=\|)"
+    names = F.create_map(*[F.lit(part) for item in known.items() for part in item])
+    return F.transform(F.regexp_extract_all(marked_words(text), F.lit(pattern), 1), lambda found: names[F.replace(found, F.lit("|"), F.lit(" "))])
 
 
 def licence_notices(docs: DataFrame) -> DataFrame:
@@ -75,11 +91,7 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     matches, leaving out rules that are part of a longer match. It is empty where sentences are
     known but complete no rule. Null and empty texts have no sentences.
     """
-    spark = docs.sparkSession
-    known = spark.createDataFrame(list(SENTENCES.items()), "sentence_id string, sentence string").select("sentence_id", _plain(F.col("sentence")).alias("plain"))
-    cut = docs.select("doc_id", F.posexplode(sentences(F.col("text"))).alias("place", "sentence")).withColumn("plain", _plain(F.col("sentence")))
-    found = cut.join(F.broadcast(known), "plain").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "sentence_id"))).alias("found"))
-    found = found.select("doc_id", F.col("found.sentence_id").alias("sentence_ids"))
+    found = docs.select("doc_id", sentence_ids(F.col("text")).alias("sentence_ids")).where(F.size("sentence_ids") > 0)
     run = F.concat(F.lit("|"), F.array_join("sentence_ids", "|"), F.lit("|"))
     matches = []
     for licence, rule in RULES:

@@ -339,6 +339,18 @@ def test_repeated_runs_go_where_no_article_is_marked(spark):
     assert got == {0: own[0], 1: own[1], 2: own[2], 3: own[0], 9: f"{shared}\n\n{own[1]}"}
 
 
+def test_near_copies_and_shared_passages_keep_their_text(spark):
+    rng = random.Random(12)
+    menu, quote, own = words(rng, 15), words(rng, 20), [words(rng, 60) for _ in range(5)]
+    edited = own[0].split(" ")
+    edited[30] = "edit"
+    texts = [own[0], " ".join(edited), f"{own[1]} {quote} {own[2]}", f"{own[3]} {quote} {own[4]}"]
+    # The menu's last word differs from page to page.
+    rows = [(i, f"http://b.example/{i}", f"<div>{menu} {i}</div><p>{text}</p>") for i, text in enumerate(texts)]
+    got = {r["page_id"]: r["text"] for r in main_text.main_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict(enumerate(texts))
+
+
 def test_pipeline_runs_over_odd_rows(spark, odd_dir):
     import corpus_pipeline
 

@@ -330,6 +330,17 @@ def test_article_text_without_chrome(spark):
     assert main_text.main_text(spark, empty(pages)).count() == 0
 
 
+def test_layout_elements_around_an_article_are_opened():
+    article = "<article><p>text</p><div class='related-posts'>no</div></article>"
+    for start in ("<div class='page has-sidebar'>", "<div id='menu-wrapper'><nav>no</nav>", "<form id=f><div class='site-footer'>no</div>", "<div class=sidebar>"):
+        assert main_text.blocks(f"<body>{start}{article}") == (["text"], True)
+    assert main_text.blocks(f"<main>main</main><div class='sidebar'>{article}</div>") == (["main"], True)
+    for name in ("comments", "ad-slot", "sponsored"):
+        assert main_text.blocks(f"<div class='{name}'>{article}</div><p>rest") == (["rest"], False)
+    assert main_text.blocks("<form><div class='menu'>no</div><p>text</form>") == (["text"], False)
+    assert main_text.blocks("<p>text<form>no</form><div class='menu'>no</div>") == (["text"], False)
+
+
 def test_repeated_runs_go_where_no_article_is_marked(spark):
     rng = random.Random(8)
     shared, own = words(rng, 15), [words(rng, 30) for _ in range(3)]

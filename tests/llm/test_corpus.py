@@ -154,6 +154,22 @@ def test_language_of_held_out_texts(spark):
     assert language.drop_unknown_languages(spark, empty(docs)).count() == 0
 
 
+def test_texts_of_unlearned_languages_go(spark):
+    rng = random.Random(6)
+    # Made-up languages; the last three kinds of text have no labelled examples.
+    rows = [(i, words(rng, 40, "aaabbcdefg"), "aa" if i < 100 else None) for i in range(120)]
+    others = [(200, words(rng, 40, "абвгде"), None), (201, "天地玄黃宇宙洪荒", None), (202, words(rng, 40, "zzzyyxwvag"), None)]
+    docs = spark.createDataFrame([*rows, *others], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in language.drop_unknown_languages(spark, docs).collect()} == set(range(120))
+
+
+def test_without_labels_all_texts_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "текст", None), (3, "12 !?", None), (4, None, "aa")], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in language.drop_unknown_languages(spark, docs).collect()} == {1, 2}
+    found = docs.select(language.language_of(docs.text, language.profiles_of(docs)).alias("found")).collect()
+    assert {tuple(r["found"]) for r in found} == {("und", 0.0, 1.0)}
+
+
 def edit_distance(item, text):
     """Fewest edits between the item and any part of the text."""
     row = [0] * (len(text) + 1)

@@ -98,24 +98,27 @@ def distances(texts: list[str], profiles: list[np.ndarray], size: int = PROFILE_
 
 
 def language_of(text: Column, profiles: dict[str, np.ndarray]) -> Column:
-    """A struct (lang, score): the nearest profile and its lead over the next, from 0 to 1.
+    """A struct (lang, score, distance): the nearest profile, its lead over the next and its distance, from 0 to 1.
 
-    Texts that are null, or have no letter, are of unknown language with score 0.
+    Texts that are null, or have no letter, are of unknown language with score 0 and distance 1,
+    and so are all texts where there are no profiles.
     """
     names = np.array([*profiles, UNKNOWN])
 
-    @pandas_udf("lang string, score double")
+    @pandas_udf("lang string, score double, distance double")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            langs, scores = [], []
+            langs, scores, nearness = [], [], []
             for group in _groups(batch):
                 far, used = distances(group, list(profiles.values()))
-                far = np.column_stack((far, np.ones(len(group))))
+                far = np.column_stack((far, np.ones((len(group), 2))))
                 nearest = np.where(used > 0, far.argmin(axis=1), len(profiles))
                 two = np.sort(far, axis=1)[:, :2]
                 langs.append(names[nearest])
                 scores.append(np.where(used > 0, (two[:, 1] - two[:, 0]) / np.maximum(two[:, 1], 1e-9), 0.0))
-            yield pd.DataFrame({"lang": np.concatenate(langs), "score": np.concatenate(scores)} if langs else {"lang": [], "score": []})
+                nearness.append(np.where(used > 0, two[:, 0], 1.0))
+            columns = {"lang": langs, "score": scores, "distance": nearness}
+            yield pd.DataFrame({name: np.concatenate(parts) if parts else [] for name, parts in columns.items()})
 
     return run(text)
 
@@ -126,10 +129,33 @@ def profiles_of(docs: DataFrame, folds: int = 5) -> dict[str, np.ndarray]:
     return learn_profiles(bounded_sample(known, "doc_id", "lang", TRAINING_TEXTS))
 
 
+def distance_limits(docs: DataFrame, profiles: dict[str, np.ndarray]) -> dict[str, float]:
+    """How far texts of each language may be from its profile.
+
+    That is the greatest distance in a bounded sample of rightly recognised labelled texts, and
+    one standard deviation more, as other texts can lie a little further out.
+    """
+    known = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    found = bounded_sample(known, "doc_id", "lang", TRAINING_TEXTS).select("lang", language_of(F.col("text"), profiles).alias("found"))
+    limit = F.max("found.distance") + F.stddev_pop("found.distance")
+    return dict(found.where("found.lang = lang and found.distance < 1").groupBy("lang").agg(limit).collect())
+
+
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, tables_dir: str | None = None) -> DataFrame:
-    """Documents whose text has a recognisable language."""
-    found = language_of(F.col("text"), profiles_of(docs))
-    return docs.where(found["lang"] != UNKNOWN)
+    """Documents whose text has a recognisable language.
+
+    A text further from its nearest profile than texts of that language are is of another
+    language, unless its own label agrees. Where no document has a language there is nothing to
+    compare with, and all texts with a letter stay.
+    """
+    profiles = profiles_of(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_of(F.col("text"), profiles)
+    near = F.lit(False)
+    for lang, limit in distance_limits(docs, profiles).items():
+        near = near | (found["lang"] == lang) & (found["distance"] <= limit)
+    return docs.where((found["distance"] < 1) & (near | F.coalesce(found["lang"] == F.col("lang"), F.lit(False))))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,6 +107,12 @@ def test_exact_copies_equal_grouping(spark, docs, texts, monkeypatch):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(last.values())
 
 
+def test_a_document_loaded_twice_stays_once(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "A b"), (2, "c"), (3, "d"), (3, "e"), (None, "f")]
+    kept = exact_dedup.drop_exact_copies(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"].lower()) for r in kept) == [(0, "f"), (1, "a b"), (2, "c"), (3, "d"), (3, "e")]
+
+
 def test_packing_keeps_every_token_once(spark, docs, texts):
     path = tokenizer_file("byte_bpe_50k.json")
     reference = [[*e.ids, 0] for e in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]

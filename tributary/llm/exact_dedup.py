@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.tables import read, saved, without_ids
+from tributary.llm.tables import read, saved, split_by_ids, without_ids
 
 BLOCK_CHARS = 4096
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -92,9 +92,18 @@ def copy_groups(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str | None = None) -> DataFrame:
-    """Documents without those that equal one with a larger doc_id."""
+    """Documents without those that equal one with a larger doc_id.
+
+    Of rows that repeat both doc_id and text, one stays; rows without doc_id all stay.
+    """
     dropped = copy_groups(spark, docs, "doc_id", "text").where("not kept").select(F.col("id").alias("doc_id"))
-    return without_ids(docs, "doc_id", saved(spark, dropped, "copies"))
+    kept = without_ids(docs, "doc_id", saved(spark, dropped, "copies"))
+    repeated = saved(spark, docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if not repeated.head(1):
+        return kept
+    several, others = split_by_ids(kept, "doc_id", repeated)
+    once = several.withColumn("_digest", F.sha2(normalised(F.col("text")), 256)).dropDuplicates(["doc_id", "_digest"])
+    return once.select(docs.columns).union(others)
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

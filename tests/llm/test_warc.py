@@ -16,7 +16,7 @@ PAGES = [
     (9, None, "<p>one</p>"),
     (None, "http://a.example/q", "<p>one</p>"),
     (5, "http://b.example/\r\nWARC-Type: x", "WARC/1.1\r\n\r\nWARC-Type: response\r\n\r\n"),
-    (6, "http://b.example/é", "é\x00  𝄞"),
+    (6, "http://b.example/é", "\xe9\x00 \x85\U0001d11e"),
     (7, "http://b.example/", None),
     (8, "http://b.example/", ""),
     (1, "http://c.example/", "<p>again</p>"),
@@ -44,7 +44,7 @@ def test_round_trip(spark, pages, monkeypatch):
     long, again, one = 3_000_000, len("<p>again</p>"), len("<p>one</p>")
     assert got == sorted(
         [("2", "response", "None", one), ("4", "revisit", "2", one), ("9", "revisit", "2", one), ("None", "revisit", "2", one)]
-        + [("5", "response", "None", 35), ("6", "response", "None", 9), ("7", "response", "None", 0), ("8", "revisit", "7", 0), ("None", "revisit", "7", 0)]
+        + [("5", "response", "None", 35), ("6", "response", "None", 12), ("7", "response", "None", 0), ("8", "revisit", "7", 0), ("None", "revisit", "7", 0)]
         + [("1", "response", "None", again), ("1", "revisit", "1", again), ("1", "revisit", "1", again), ("3", "response", "None", long)]
     )
     assert {r["html"] for r in rows if r["record_type"] == "response"} == {html or "" for _, _, html in PAGES}

@@ -105,4 +105,5 @@ def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance of every document against texts labelled as good, and whether it is in the sample."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     good = read(spark, tables_dir, "labels").where("quality = 1").select("doc_id", "quality")
-    return resample(spark, docs, docs.join(bounded_sample(good, "doc_id", "quality", TARGET_TEXTS), "doc_id"))
+    # The sample's size is fixed, so its ids go to all tasks and no text is shuffled.
+    return resample(spark, docs, docs.join(F.broadcast(bounded_sample(good, "doc_id", "quality", TARGET_TEXTS)), "doc_id"))

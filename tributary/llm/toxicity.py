@@ -176,7 +176,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 4) == 2
     labels = read(spark, tables_dir, "labels").where(F.col("toxic").isNotNull() & ~held_out).select("doc_id", "toxic")
-    examples = saved(spark, docs.join(bounded_sample(labels, "doc_id", "toxic", TRAINING_TEXTS), "doc_id").select("text", "toxic"), "labelled")
+    # The sample's size is fixed, so its ids go to all tasks and no text is shuffled.
+    sample = F.broadcast(bounded_sample(labels, "doc_id", "toxic", TRAINING_TEXTS))
+    examples = saved(spark, docs.join(sample, "doc_id").select("text", "toxic"), "labelled")
     terms = learn_terms(examples)
     score = toxicity(F.col("text"), terms, learn_scores(examples, terms))
     return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

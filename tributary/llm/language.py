@@ -97,28 +97,30 @@ def distances(texts: list[str], profiles: list[np.ndarray], size: int = PROFILE_
     return out, used
 
 
+def nearest(texts: Iterable[str | None], profiles: dict[str, np.ndarray]) -> pd.DataFrame:
+    """Columns lang, score and distance for each text, as ``language_of`` gives them."""
+    names, found = np.array([*profiles, UNKNOWN]), [pd.DataFrame({"lang": [], "score": [], "distance": []})]
+    for group in _groups(texts):
+        far, used = distances(group, list(profiles.values()))
+        far = np.column_stack((far, np.ones((len(group), 2))))
+        lang = names[np.where(used > 0, far.argmin(axis=1), len(profiles))]
+        two = np.sort(far, axis=1)[:, :2]
+        lead = np.where(used > 0, (two[:, 1] - two[:, 0]) / np.maximum(two[:, 1], 1e-9), 0.0)
+        found.append(pd.DataFrame({"lang": lang, "score": lead, "distance": np.where(used > 0, two[:, 0], 1.0)}))
+    return pd.concat(found[1:] or found, ignore_index=True)
+
+
 def language_of(text: Column, profiles: dict[str, np.ndarray]) -> Column:
     """A struct (lang, score, distance): the nearest profile, its lead over the next and its distance, from 0 to 1.
 
     Texts that are null, or have no letter, are of unknown language with score 0 and distance 1,
     and so are all texts where there are no profiles.
     """
-    names = np.array([*profiles, UNKNOWN])
 
     @pandas_udf("lang string, score double, distance double")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            langs, scores, nearness = [], [], []
-            for group in _groups(batch):
-                far, used = distances(group, list(profiles.values()))
-                far = np.column_stack((far, np.ones((len(group), 2))))
-                nearest = np.where(used > 0, far.argmin(axis=1), len(profiles))
-                two = np.sort(far, axis=1)[:, :2]
-                langs.append(names[nearest])
-                scores.append(np.where(used > 0, (two[:, 1] - two[:, 0]) / np.maximum(two[:, 1], 1e-9), 0.0))
-                nearness.append(np.where(used > 0, two[:, 0], 1.0))
-            columns = {"lang": langs, "score": scores, "distance": nearness}
-            yield pd.DataFrame({name: np.concatenate(parts) if parts else [] for name, parts in columns.items()})
+            yield nearest(batch, profiles)
 
     return run(text)
 
@@ -151,11 +153,17 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, tables_dir: str
     profiles = profiles_of(docs)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_of(F.col("text"), profiles)
-    near = F.lit(False)
-    for lang, limit in distance_limits(docs, profiles).items():
-        near = near | (found["lang"] == lang) & (found["distance"] <= limit)
-    return docs.where((found["distance"] < 1) & (near | F.coalesce(found["lang"] == F.col("lang"), F.lit(False))))
+    limits = distance_limits(docs, profiles)
+
+    # One function decides, as Spark would run language_of again for each part of a condition.
+    @pandas_udf("boolean")
+    def is_known(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for text, label in batches:
+            found = nearest(text, profiles)
+            near = found["distance"] <= found["lang"].map(limits).fillna(-1.0)
+            yield (found["distance"] < 1) & (near | (found["lang"] == label))
+
+    return docs.where(is_known("text", "lang"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ two prefix sums of a polynomial, so no word is ever made into a Python object.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ def _byte_values() -> np.ndarray:
 _BYTE_VALUES = _byte_values()
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -43,12 +45,26 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     if known is None or len(known) < n:
         known = np.full(max(n, 1), base, dtype=np.uint64)
         known[0] = 1
-        known = _known_powers[int(base)] = np.cumprod(known, dtype=np.uint64)
+        known = np.cumprod(known, dtype=np.uint64)
+        if n <= 2 * GROUP_BYTES:
+            _known_powers[int(base)] = known
     return known[:n]
 
 
 def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the first byte's position of every word in UTF-8 text."""
+    """The hash and the first byte's position of every word in UTF-8 text.
+
+    Long data is hashed in pieces cut at white space.
+    """
+    found, begin = [], 0
+    while len(data) - begin > 2 * GROUP_BYTES and (space := _SPACE.search(data, begin + GROUP_BYTES)):
+        found.append(_hashed(data[begin : space.start()], begin))
+        begin = space.start()
+    found.append(_hashed(data[begin:], begin))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _hashed(data: bytes, begin: int) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(data, dtype=np.uint8)
     if not len(raw):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -58,7 +74,7 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[raw] * _powers(_BASE, len(raw)), out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * _powers(_INVERSE, len(raw))[starts]
-    return mix(hashes + (ends - starts).astype(np.uint64)), starts
+    return mix(hashes + (ends - starts).astype(np.uint64)), starts + begin
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -3,7 +3,8 @@
 Texts of ordinary length are counted in one go. Huge ones are encoded in overlapping chunks with
 character offsets. Two neighbouring chunks are spliced where both start a token right after
 white space: such a tokenizer never joins characters across white space, so tokens on either
-side are those of the whole text. If an overlap has no such place, it is widened.
+side are those of the whole text. If an overlap has no such place, it is widened, and where that
+does not help either, the next chunk is as long as all before it, so the work stays in proportion.
 """
 
 from __future__ import annotations
@@ -32,15 +33,14 @@ def spliced_count(tokenizer, text: str, chunk: int = 20_000, overlap: int = 200)
     counted, first, begin, end = 0, 0, 0, min(chunk, len(text))
     starts = _token_starts(tokenizer, text, begin, end)
     while end < len(text):
-        width = overlap
+        width, following_end = overlap, min(end + max(chunk, end - first), len(text))
         while True:
             after = max(end - width, first)
-            following_end = min(end + chunk, len(text))
             following = _token_starts(tokenizer, text, after, following_end)
             common = [p for p in set(starts).intersection(following) if after < p < end and text[p - 1].isspace()]
             if common or after == first:
                 break
-            width *= 2
+            width *= 16
         cut = max(common, default=first)
         counted += sum(first <= p < cut for p in starts)
         first, begin, end, starts = cut, after, following_end, following

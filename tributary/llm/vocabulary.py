@@ -66,6 +66,10 @@ def byte_encoder(path: str) -> tuple[Callable[[str], np.ndarray], int]:
     encoding = tiktoken.Encoding("corpus", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(text: str) -> np.ndarray:
-        return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4")
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4")
+        except ValueError:
+            # Its pattern gives up on very long white space; the slower library does not.
+            return np.array(load(path).encode(text, add_special_tokens=False).ids, "<u4")
 
     return encode, max([*ranks.values(), *special.values()]) + 1

@@ -75,17 +75,74 @@ def apply_replacements(col: Column, rules: Sequence[tuple[str, str]]) -> Column:
 # own array and repeat this exact element to pass for valid.
 _END = ',"~end~"]'
 
+# Spark's JSON parser keeps plain numbers of up to 38 digits exactly. Numbers with an exponent, or
+# longer ones, pass it as strings that begin with this private-use character.
+_MARK = "\ue000"
+_MAY_BE_INEXACT = r"[0-9][eE][+-]?[0-9]|[0-9.]{35}"
+_STRING_OR_REST = r"""(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"?|[^"]++"""
+_INEXACT_NUMBER = (
+    r"(?<![0-9A-Za-z.+-])(-?(?:(?=[0-9.]{35})(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?![eE])"
+    r"|(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+[eE][+-]?[0-9]++))(?![0-9A-Za-z.+-]|\s*:)"
+)
+# Numbers of more digits before or after the point keep an exponent.
+_MOST_ZEROS = 1000
+
+
+def plain_decimal(number: Column) -> Column:
+    """A JSON number in its shortest form without exponent, computed on its digits.
+
+    ``1e2`` becomes ``100`` and ``-0.50`` becomes ``-0.5``. Where that would take over 1000 digits
+    before or after the point, the form is whole digits and an exponent, such as ``1e5000``.
+    """
+    unsigned = F.lower(F.ltrim(number, _lit("-")))
+    mantissa, power = F.split_part(unsigned, _lit("e"), _lit(1)), F.split_part(unsigned, _lit("e"), _lit(2))
+    exponent = F.when(power == "", _lit("0")).otherwise(power).try_cast("decimal(38,0)")
+    whole, fraction = F.split_part(mantissa, _lit("."), _lit(1)), F.split_part(mantissa, _lit("."), _lit(2))
+    written = F.ltrim(F.concat(whole, fraction), _lit("0"))
+    digits = F.rtrim(written, _lit("0"))
+    # The value is 0.digits times ten to this power.
+    point = exponent - F.length(fraction) + F.length(written)
+    near = F.greatest(F.least(point, _lit(_MOST_ZEROS + 1)), _lit(-_MOST_ZEROS - 1)).cast("int")
+    size = F.length(digits)
+    form = (
+        F.when(digits == "", _lit("0"))
+        .when(F.abs(near) > _MOST_ZEROS, F.concat(digits, _lit("e"), (point - size).cast("string")))
+        .when(near >= size, F.rpad(digits, near, "0"))
+        .when(near > 0, F.concat(F.left(digits, near), _lit("."), F.substring(digits, near + 1, size)))
+        .otherwise(F.concat(_lit("0."), F.repeat(_lit("0"), -near), digits))
+    )
+    return F.when(number.startswith("-") & (digits != ""), F.concat(_lit("-"), form)).otherwise(form)
+
+
+def _marked(text: Column) -> Column:
+    parts = F.regexp_extract_all(text, _lit(_STRING_OR_REST), _lit(0))
+    marked = F.transform(parts, lambda p: F.when(p.startswith('"'), p).otherwise(F.regexp_replace(p, _INEXACT_NUMBER, f'"{_MARK}$1"')))
+    return F.array_join(marked, "")
+
+
+def _unmarked(text: Column) -> Column:
+    def number(part: Column, place: Column) -> Column:
+        digits = F.substring_index(part, '"', 1)
+        return F.when(place == 0, part).otherwise(F.concat(plain_decimal(digits), F.substring(part, F.length(digits) + 2, F.length(part))))
+
+    return F.array_join(F.transform(F.split(text, f'"{_MARK}'), number), "")
+
+
+def _parsed(text: Column) -> Column:
+    wrapped = F.try_parse_json(F.concat(_lit("["), text, _lit(_END)))
+    value = F.to_json(F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.when(F.to_json(wrapped) == F.concat(_lit("["), value, _lit(_END)), value)
+
 
 def canonical_json(col: Column) -> Column:
     """Canonical form of a JSON text, or NULL when it is not exactly one JSON value.
 
-    Keys are sorted at every depth, white space outside strings is dropped and a
-    repeated key makes the text invalid. Spark's parser ignores text after the
-    first complete value, so the text is parsed once inside an array with a
-    closing marker element: it is valid only when that array serializes back
+    Keys are sorted at every depth, white space outside strings is dropped, numbers take their
+    shortest decimal form (see ``plain_decimal``) and a repeated key makes the text invalid.
+    Spark's parser ignores text after the first complete value, so the text is parsed once inside
+    an array with a closing marker element: it is valid only when that array serializes back
     to exactly ``[value,"~end~"]``, which rejects trailing junk, extra values and
     unbalanced brackets.
     """
-    wrapped = F.try_parse_json(F.concat(_lit("["), col, _lit(_END)))
-    value = F.to_json(F.try_variant_get(wrapped, "$[0]", "variant"))
-    return F.when(F.to_json(wrapped) == F.concat(_lit("["), value, _lit(_END)), value)
+    inexact = col.rlike(_MAY_BE_INEXACT) & ~F.contains(col, _lit(_MARK))
+    return F.when(inexact, _unmarked(_parsed(_marked(col)))).otherwise(_parsed(col))

@@ -94,21 +94,20 @@ def classify_lines(
     def head(i: int) -> Column:
         return F.split_part(prefix, F.lit(sep), F.lit(i + 1))
 
-    # Stage 2: both candidate payloads and timestamps.
+    # Stage 2: the first pass. A repaired text is used several times by the next projection.
     nine_fields = F.size(parts) == len(DELIMITED_FIELDS)
     parsed = cut.select(
         "*",
         nine_fields.alias("_nine"),
-        F.when(nine_fields, canonical_json(apply_replacements(repair_payload(_field(parts, 6), keep_unicode), rules))).alias("_p1_payload"),
+        F.when(nine_fields, apply_replacements(repair_payload(_field(parts, 6), keep_unicode), rules)).alias("_text"),
         parse_compact_ts(_field(parts, 5)).alias("_p1_ts"),
-        envelope_is_valid(prefix, payload, suffix, object_name, keep_unicode).alias("_env_ok"),
         parse_compact_ts(head(5)).alias("_p2_ts"),
-    )
-    # The second pass parses only what the first one left and the envelope allows.
-    left = F.col("_env_ok") & (F.col("_p1_payload").isNull() | F.col("_p1_ts").isNull())
-    parsed = parsed.select(
-        "*", F.when(left, canonical_json(apply_replacements(clean_payload(payload, keep_unicode), rules))).alias("_p2_payload")
-    )
+    ).withColumn("_p1_payload", canonical_json(F.col("_text")))
+    # The second pass checks and parses only what the first one left.
+    left = F.col("_p1_payload").isNull() | F.col("_p1_ts").isNull()
+    parsed = parsed.withColumn("_env_ok", F.when(left, envelope_is_valid(prefix, payload, suffix, object_name, keep_unicode)))
+    parsed = parsed.withColumn("_text", F.when(F.col("_env_ok"), apply_replacements(clean_payload(payload, keep_unicode), rules)))
+    parsed = parsed.withColumn("_p2_payload", canonical_json(F.col("_text")))
     nine, env_ok = F.col("_nine"), F.col("_env_ok")
     p1_payload, p1_ts, p2_payload, p2_ts = (F.col(c) for c in ("_p1_payload", "_p1_ts", "_p2_payload", "_p2_ts"))
 

@@ -6,7 +6,7 @@ code generation with no Python in the hot path.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -128,6 +128,11 @@ def _unmarked(text: Column) -> Column:
     return F.array_join(F.transform(F.split(text, f'"{_MARK}'), number), "")
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once, however often ``then`` uses it."""
+    return F.get(F.transform(F.array(value), then), _lit(0))
+
+
 def _parsed(text: Column) -> Column:
     wrapped = F.try_parse_json(F.concat(_lit("["), text, _lit(_END)))
     value = F.to_json(F.try_variant_get(wrapped, "$[0]", "variant"))
@@ -144,5 +149,10 @@ def canonical_json(col: Column) -> Column:
     to exactly ``[value,"~end~"]``, which rejects trailing junk, extra values and
     unbalanced brackets.
     """
-    inexact = col.rlike(_MAY_BE_INEXACT) & ~F.contains(col, _lit(_MARK))
-    return F.when(inexact, _unmarked(_parsed(_marked(col)))).otherwise(_parsed(col))
+    def marked(text: Column) -> Column:
+        return F.when(text.rlike(_MAY_BE_INEXACT) & ~F.contains(text, _lit(_MARK)), _marked(text)).otherwise(text)
+
+    def unmarked(text: Column) -> Column:
+        return F.when(F.contains(text, _lit(f'"{_MARK}')), _unmarked(text)).otherwise(text)
+
+    return _once(_parsed(_once(col, marked)), unmarked)

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.jobs.common import DEFAULT_OBJECT, DEFAULT_RUN_TS, DEFAULT_TXN_ID, tables
 from tributary.operators import audit
 from tributary.operators import cdc
+from tributary.plans import delivery
 from tributary.plans.cdc_run import RunSettings, feed_changes, fifo_drain, run_cdc
 from tributary.plans.warehouse import CdcWarehouse
 from tributary.session import new_work_dir
@@ -36,10 +39,10 @@ def _stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage
 
 
-def warehouse(spark: SparkSession, tables_dir: str, name: str) -> CdcWarehouse:
-    """A fresh run folder on top of the tables' change log and stage."""
+def warehouse(spark: SparkSession, tables_dir: str, name: str, root: str | None = None) -> CdcWarehouse:
+    """Runs on top of the tables' change log and stage, in a fresh folder or in ``root``, where earlier runs count."""
     pre, stage = tables(spark, tables_dir, "prestage_log", "stage_rows")
-    return CdcWarehouse(spark, new_work_dir(spark, name), pre, stage)
+    return CdcWarehouse(spark, root or new_work_dir(spark, name), pre, stage)
 
 
 # ---------------------------------------------------------------------------
@@ -218,6 +221,41 @@ def load_object_run(
     return wh
 
 
+def scheduled_run(
+    spark: SparkSession, tables_dir: str, root: str, landed: DataFrame, txn_id: int, run_ts: datetime, object_name: str = DEFAULT_OBJECT
+) -> CdcWarehouse:
+    """One run of a schedule whose tables last under ``root``, over lines landed so far.
+
+    It goes on from the stage and change log that the last finished run left there, and loads
+    only files that no run loaded before.
+    """
+    (repl,) = tables(spark, tables_dir, "text_replacements")
+    wh = warehouse(spark, tables_dir, "", root)
+    run_cdc(spark, wh, RunSettings(object_name, txn_id, run_ts, change_feed=object_name in FEED_OBJECTS), landed, repl)
+    return wh
+
+
+def deliver_stage(spark: SparkSession, tables_dir: str, delivery_id: int = DEFAULT_TXN_ID) -> DataFrame:
+    """Payload fields of all stage records that wait for the consumer, which are then marked taken."""
+    return delivery.deliver_stage(warehouse(spark, tables_dir, "deliver"), delivery_id)
+
+
+def cdc_reprocess_errors(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Run changes of failed merges again, with those marked for it and all pending ones; returns their outcomes.
+
+    All objects are compared with the stage as it was before, so none depends on another's merge.
+    """
+    wh = warehouse(spark, tables_dir, "reprocess")
+    stage, out = wh.current_stage(), []
+    for object_name, txn in MULTI_OBJECT_RUNS:
+        settings = RunSettings(object_name, txn, run_ts, include_reprocess=True, include_errors=True, classify_against=stage)
+        run_cdc(spark, wh, settings, None, None)
+        out.append(wh.read("outcomes", txn).select("record_sequence_id", "object_name", "status"))
+    before = wh.base_prestage.select("record_sequence_id", F.col("status").alias("previous_status"))
+    outcomes = reduce(DataFrame.unionByName, out).join(before, "record_sequence_id")
+    return outcomes.select("record_sequence_id", "object_name", "previous_status", "status")
+
+
 def cdc_load_object(spark: SparkSession, tables_dir: str, object_name: str = DEFAULT_OBJECT) -> DataFrame:
     """Load new landing lines, classify, merge; return the new stage."""
     return load_object_run(spark, tables_dir, object_name).read("stage", DEFAULT_TXN_ID)

@@ -63,14 +63,16 @@ def _all_not_null(cols: Sequence[str]) -> Column:
     return cond
 
 
-def is_pending(status: Column, include_reprocess: bool = False) -> Column:
+def is_pending(status: Column, include_reprocess: bool = False, include_errors: bool = False) -> Column:
     """A change waiting to be claimed: ``unprocessed`` in any case, or ``Deferred``.
 
-    ``Reprocess`` is claimed only when asked for.
+    ``Reprocess`` and ``Error`` (left by a failed merge) are claimed only when asked for.
     """
     cond = (F.lower(status) == "unprocessed") | (status == DEFERRED)
     if include_reprocess:
         cond = cond | (status == "Reprocess")
+    if include_errors:
+        cond = cond | (status == ERROR)
     return F.coalesce(cond, F.lit(False))
 
 
@@ -79,13 +81,14 @@ def pending_batch(
     object_name: str,
     include_reprocess: bool = False,
     resume_txn_id: int | None = None,
+    include_errors: bool = False,
 ) -> DataFrame:
     """The object's change-log rows a run claims.
 
     ``resume_txn_id`` also takes rows left ``InProgress`` by an interrupted
     attempt of that same run, so a restart claims them again.
     """
-    cond = is_pending(F.col("status"), include_reprocess)
+    cond = is_pending(F.col("status"), include_reprocess, include_errors)
     if resume_txn_id is not None:
         cond = cond | ((F.col("status") == IN_PROGRESS) & (F.col("txn_id") == resume_txn_id))
     return prestage.where((F.col("object_name") == object_name) & cond)

@@ -6,7 +6,7 @@ A run for one object:
    them in one scan (pass 1, pass 2 or reject) and appends the accepted rows to
    the change log with rising sequence ids; rejects go to quarantine;
 2. claims the object's pending rows and gives each an outcome;
-3. merges each key's winning change into a new stage snapshot;
+3. merges each key's winning change into stage, writing only the buckets that change;
 4. for objects with a change feed, copies the rows not fed yet;
 5. writes file log, lineage, object counts and execution log, and finally the
    run summary, which marks the run finished.
@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from tributary.operators import audit
 from tributary.operators.cdc import (
+    COMPLETED,
     DUP_PRESTG,
-    STAGE_COLUMNS,
     change_feed_rows,
     classify_batch,
     clear_tables,
@@ -53,7 +53,11 @@ STEPS = ("load", "classify", "stage", "feed", "audit", "summary")
 
 @dataclass
 class RunSettings:
-    """What one run does. Object names, folders and rule lists are arguments, never built in."""
+    """What one run does. Object names, folders and rule lists are arguments, never built in.
+
+    ``classify_against`` is the stage that changes are compared with, by default the current one.
+    Runs that belong together and share it have outcomes that do not depend on their order.
+    """
 
     object_name: str
     txn_id: int
@@ -62,6 +66,8 @@ class RunSettings:
     tombstones: bool = False
     refresh_tables: Sequence[str] = ()
     include_reprocess: bool = False
+    include_errors: bool = False
+    classify_against: DataFrame | None = None
     change_feed: bool = False
     merge_succeeds: bool = True
     protect_reverts: bool = False
@@ -117,6 +123,7 @@ def run_cdc(
     None for a replay run without file load."""
     s = settings
     txn = int(s.txn_id)
+    wh.reload()
     if wh.is_finished(txn):
         return RunResult(txn, True)
     started = datetime.now()
@@ -125,7 +132,6 @@ def run_cdc(
         return s.until_step is not None and STEPS.index(step) >= STEPS.index(s.until_step)
 
     prestage = wh.current_prestage(exclude_txn=txn)
-    stage = wh.current_stage(exclude_txn=txn)
 
     # 1. load
     classified = None
@@ -143,10 +149,10 @@ def run_cdc(
 
     # 2. classify
     log = prestage.unionByName(new_rows.select(*PRESTAGE_COLUMNS))
-    batch = pending_batch(log, s.object_name, s.include_reprocess)
-    stage_in = stage
-    if s.refresh_tables:
-        stage_in = clear_tables(stage, s.object_name, refresh_tables_present(batch, s.refresh_tables))
+    batch = pending_batch(log, s.object_name, s.include_reprocess, include_errors=s.include_errors)
+    cleared = refresh_tables_present(batch, s.refresh_tables)
+    compared = wh.current_stage(exclude_txn=txn) if s.classify_against is None else s.classify_against
+    stage_in = clear_tables(compared, s.object_name, cleared)
     outcomes = classify_batch(batch, stage_in, s.mode, s.tombstones, s.protect_reverts)
     final = finalize_batch(outcomes, s.merge_succeeds)
     written = final.select(
@@ -173,13 +179,19 @@ def run_cdc(
     # 3. stage
     if s.merge_succeeds:
         try:
-            wh.write("stage", txn, upsert_stage(stage_in, merge_candidates(claimed), s.object_name, txn, s.run_ts).select(*STAGE_COLUMNS))
+            winners = merge_candidates(claimed)
+            buckets = set(wh.buckets_of(claimed.where(F.col("status") == COMPLETED)))
+            if cleared:
+                resent = wh.current_stage(exclude_txn=txn).where((F.col("object_name") == s.object_name) & F.col("table_name").isin(cleared))
+                buckets |= set(wh.buckets_of(resent))
+            touched = clear_tables(wh.current_stage(txn, sorted(buckets)), s.object_name, cleared)
+            wh.write_stage(txn, upsert_stage(touched, winners, s.object_name, txn, s.run_ts), sorted(buckets))
         except Exception:
             # The run is closed as one whose merge failed, with stage as it was; the error then goes on.
             run_cdc(spark, wh, replace(s, merge_succeeds=False, until_step=None), landed, replacements)
             raise
     else:
-        wh.write("stage", txn, stage.select(*STAGE_COLUMNS))
+        wh.write_stage(txn, wh.base_stage, [])
     if stop("stage"):
         return RunResult(txn, False)
 

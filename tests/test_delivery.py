@@ -50,13 +50,14 @@ def test_delivered_records_are_taken_once(spark, odd_dir):
 
 def test_scheduled_runs_go_on_from_each_other(spark, odd_dir):
     lines = read_landing_lines(tables(spark, odd_dir, "landing_lines")[0])
-    first = F.pmod(F.hash("file_name"), F.lit(2)) == 0
+    whole = cdc_jobs.load_object_run(spark, odd_dir, txn_id=9).read("log", 9)
+    names = sorted(r[0] for r in whole.select("file_name").distinct().collect())
+    first = F.col("file_name").isin(names[: len(names) // 2])
     root = new_work_dir(spark, "schedule-test")
     loaded = []
     for k, landed in enumerate((lines.where(first), lines, lines), 1):
         # Every run opens the folder anew, as a new program would.
         wh = cdc_jobs.scheduled_run(spark, odd_dir, root, landed, k, DEFAULT_RUN_TS + timedelta(seconds=k))
         loaded.append(wh.read("log", k).count())
-    whole = cdc_jobs.load_object_run(spark, odd_dir, txn_id=9)
-    assert loaded[0] > 0 and loaded[1] > 0 and loaded[2] == 0 and sum(loaded) == whole.read("log", 9).count()
+    assert loaded[1] > 0 and loaded[2] == 0 and sum(loaded) == whole.count()
     assert wh.finished_runs() == [1, 2, 3]

@@ -14,20 +14,21 @@ from tributary.session import new_work_dir
 def test_full_load_publishes_the_table_and_marks_it(spark, small_dir):
     (src,) = tables(spark, small_dir, "ledger_entries")
     root = new_work_dir(spark, "full-test")
-    target = rj.run_full_load(spark, src, root, 700000, "entry_id", 5, "entry_id", mark_column="entry_id")
+    target = rj.run_full_load(spark, src, root, 700000, "entry_id", 5, mark_column="entry_id")
     out = target.read_current()
     assert out.exceptAll(src).count() == 0 and src.exceptAll(out).count() == 0
     top = src.agg(F.max("entry_id")).first()[0]
     mark = target.read_watermark().first()
     assert (mark["extract_type"], mark["from_id"], mark["to_id"], mark["prev_from_id"], mark["prev_to_id"]) == ("ID", top, top, None, None)
-    assert not os.path.exists(target.slices_dir)
+    # The landed slices are the published version; nothing is written twice.
+    assert target.current_version() == target.load_dir(1) and os.listdir(os.path.join(root, "slices")) == ["load=1"]
 
 
 def test_plain_full_load_keeps_no_watermark(spark, small_dir):
     (src,) = tables(spark, small_dir, "ledger_entries")
-    target = rj.run_full_load(spark, src, new_work_dir(spark, "plain-test"), 1, "quantity", 3, "entry_id")
+    target = rj.run_full_load(spark, src, new_work_dir(spark, "plain-test"), 1, "quantity", 3)
     assert target.read_current().count() == src.count()
-    assert not os.path.exists(os.path.join(target.root, "watermarks"))
+    assert target.read_watermark().isEmpty()
 
 
 def test_incremental_load_then_nothing_new(spark, small_dir):
@@ -51,7 +52,7 @@ def test_failed_count_check_keeps_the_backup_published(spark, small_dir, monkeyp
     (src,) = tables(spark, small_dir, "ledger_entries")
     target = ReplicationTarget(spark, new_work_dir(spark, "backup-test"))
     ranges = slicing.collect_ranges(slicing.disjoint_ranges(slicing.rank_bounds(src, "entry_id", 3)))
-    first = replication.full_load(spark, target, src, None, 1, "entry_id", ranges, "entry_id")
+    first = replication.full_load(spark, target, src, None, 1, "entry_id", ranges)
     assert first.status == "SUCCESS"
     published = target.current_version()
 
@@ -60,7 +61,7 @@ def test_failed_count_check_keeps_the_backup_published(spark, small_dir, monkeyp
         return watermarks.reconcile_counts(spark_, job_id, source, target_df.limit(1))
 
     monkeypatch.setattr(replication, "reconcile_counts", short_target)
-    second = replication.full_load(spark, target, src, None, 1, "entry_id", ranges, "entry_id")
+    second = replication.full_load(spark, target, src, None, 1, "entry_id", ranges)
     assert second.status == "WARNING"
     assert target.current_version() == published
     assert os.path.exists(target.slices_dir)

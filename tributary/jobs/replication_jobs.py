@@ -200,7 +200,6 @@ def run_full_load(
     job_id: int,
     column: str,
     n: int,
-    key: str,
     resume: bool = False,
     mark_column: str | None = None,
     where: str | None = None,
@@ -220,7 +219,7 @@ def run_full_load(
         src = src.where(F.expr(f"({where})"))
     ranges = slicing.collect_ranges(slicing.disjoint_ranges(slicing.rank_bounds(src, column, n)))
     target = ReplicationTarget(spark, root)
-    report = full_load(spark, target, src, spec, job_id, column, ranges, key, new_max, resume=resume)
+    report = full_load(spark, target, src, spec, job_id, column, ranges, new_max, resume=resume)
     if report.status != "SUCCESS":
         raise RuntimeError(f"job {job_id}: count check failed, the backup stays published")
     return target
@@ -230,10 +229,12 @@ def keep_current(
     spark: SparkSession, src: DataFrame, root: str, job_id: int, mark_column: str, key: str, where: str | None = None, n: int = 5
 ) -> ReplicationTarget:
     """One scheduled load of a target that lasts under ``root``: a full load the first time,
-    then the rows changed since the stored watermark. ``read_current(key)`` gives the target."""
+    then the rows changed since the stored watermark. ``read_current(key)`` gives the target.
+
+    While no load has met a row with a mark, as in an empty source, each load is a full one."""
     target = ReplicationTarget(spark, root)
-    if target.current_version() is None:
-        return run_full_load(spark, src, root, job_id, key, n, key, mark_column=mark_column, where=where)
+    if target.current_version() is None or target.read_watermark().isEmpty():
+        return run_full_load(spark, src, root, job_id, key, n, mark_column=mark_column, where=where)
     spec = replace(watermarks.continued(_full_job_spec(src, job_id, mark_column), target.read_watermark()), where_clause=where)
     new_max = watermarks.high_watermarks(src, [spec.column])[spec.column]
     if new_max is not None:
@@ -247,7 +248,7 @@ def replicate_table_full(
     """Full load in balanced range slices, published after a count check; returns the target."""
     src = _source(spark, tables_dir)
     target = run_full_load(
-        spark, src, new_work_dir(spark, f"replicate-{job_id}"), job_id, column, n, "entry_id", mark_column=column
+        spark, src, new_work_dir(spark, f"replicate-{job_id}"), job_id, column, n, mark_column=column
     )
     return target.read_current()
 
@@ -257,7 +258,7 @@ def publish_slices(spark: SparkSession, tables_dir: str, column: str = "quantity
     src = _source(spark, tables_dir)
     ranges = slicing.collect_ranges(_ranges(src, column, n))
     target = ReplicationTarget(spark, new_work_dir(spark, "publish"))
-    report = full_load(spark, target, src, None, FULL_JOB, column, ranges, "entry_id")
+    report = full_load(spark, target, src, None, FULL_JOB, column, ranges)
     if report.status != "SUCCESS":
         raise RuntimeError("count check failed, the backup stays published")
     return target.read_current()
@@ -319,10 +320,9 @@ def replicate_job_group(
             column = slicing.best_split_column(src)
         column = watermarks.resolve_column(src, column).name
         n = int(p["slice_count"] or -(-src.count() // ROWS_PER_SLICE) or 1)
-        key = src.columns[0]
         incremental = group_specs.get(job_id)
         mark = incremental.column if incremental is not None and p["load_kind"] == "INITIAL" else None
-        target = run_full_load(spark, src, f"{work}/{job_id}", job_id, column, n, key, mark_column=mark, where=p["filter"])
+        target = run_full_load(spark, src, f"{work}/{job_id}", job_id, column, n, mark_column=mark, where=p["filter"])
         published = target.published()[-1]
         report.append((job_id, p["load_kind"], column, n, published["source_rows"], published["target_rows"], published["status"]))
     return spark.createDataFrame(

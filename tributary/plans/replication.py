@@ -2,20 +2,21 @@
 
 Layout under a job's folder (on the shared storage the cluster checkpoints to):
 
-``slices/load=<n>/slice_id=<i>``   landed slices of the n-th full load
-``target/v=<run>``                 published target versions and incremental parts
-``published``                      one row per publish, numbered in order
-``watermarks/mark=<n>``            the job's watermark after each successful load
-
-A full load lands every slice in one distributed write partitioned by slice and publishes the
-planned slices as a new target version. The previous version stays as the backup; the new one
-becomes current only when it holds exactly the source's rows. A load that stopped can be resumed:
-slices that did not land, or whose source rows have changed since, are extracted again.
-Incremental loads add parts to the current version, which readers see as one table.
+``slices/load=<n>/slice_id=<i>``   slices of the n-th full load, which are the published version
+``parts/part=<run>``               rows added by incremental loads
+``published``                      one row per load: what it published, and the watermark after it
+
+A full load lands every slice in one distributed write partitioned by slice. It becomes the target
+once a row in ``published`` names it, which is written only when the slices hold exactly the
+source's rows; until then the previous version stays. That one row also holds the job's watermark,
+so a stop at any point leaves either both or none. A load that stopped can be resumed: slices that
+did not land, or whose source rows have changed since, are extracted again. Incremental loads add
+parts to the current version, which readers see as one table.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from dataclasses import dataclass, field
@@ -34,10 +35,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run wrote itself (recursive)."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+PUBLISHED_SCHEMA = (
+    "number bigint, run_id string, kind string, load bigint, version string, slices array<int>, columns string, "
+    f"source_rows bigint, target_rows bigint, status string, mark struct<{_empty_wm_schema()}>"
+)
 
 
 @dataclass
@@ -70,19 +71,21 @@ class ReplicationTarget:
 
     @property
     def load(self) -> int:
-        """Number of the newest full load."""
-        return max(self._numbers("slices", "load"), default=0)
+        """Number of the full load in progress: one that landed slices and is not published, or else a new one."""
+        done = {r["load"] for r in self.published()}
+        newest = max(self._numbers("slices", "load"), default=0)
+        return newest if newest and newest not in done else max([newest, *(n for n in done if n)]) + 1
 
     @property
     def slices_dir(self) -> str:
-        """Folder of the newest full load's slices."""
+        """Folder of the slices of the full load in progress."""
         return self.load_dir(self.load)
 
     def load_dir(self, load: int) -> str:
         return os.path.join(self.root, "slices", f"load={load}")
 
-    def version_dir(self, run_id: str) -> str:
-        return os.path.join(self.root, "target", f"v={run_id}")
+    def part_dir(self, run_id: str) -> str:
+        return os.path.join(self.root, "parts", f"part={run_id}")
 
     # -- landing ------------------------------------------------------------------
     def land_slices(self, source: DataFrame, column: str, ranges: list[SliceRange], only: list[int] | None = None, load: int | None = None) -> None:
@@ -107,59 +110,52 @@ class ReplicationTarget:
 
     # -- publishing -----------------------------------------------------------------
     def published(self) -> list:
-        """Successful publishes in order: number, kind (``full`` or ``part``), load and version folder."""
+        """Successful loads in order: number, kind (``full`` or ``part``), load, version folder and watermark."""
         path = os.path.join(self.root, "published")
         if not _exists(self.spark, path):
             return []
-        return self.spark.read.parquet(path).where("status = 'SUCCESS'").orderBy("number").collect()
+        rows = self.spark.read.schema(PUBLISHED_SCHEMA).parquet(path).where("status = 'SUCCESS'").collect()
+        return sorted(rows, key=lambda r: r["number"])
 
-    def _current(self) -> list[str]:
-        """Folders that make up the target: the newest full version and the parts added since."""
+    def _current(self) -> list:
+        """What makes up the target: the newest full version and the parts added since."""
         rows = self.published()
         full = max((i for i, r in enumerate(rows) if r["kind"] == "full"), default=0)
-        return [r["version"] for r in rows[full:]]
+        return rows[full:]
 
     def current_version(self) -> str | None:
-        return next(iter(self._current()), None)
+        return next((r["version"] for r in self._current()), None)
 
-    def record(self, run_id: str, kind: str, load: int | None, version: str, source_rows: int, target_rows: int, status: str) -> None:
+    def record(self, report: LoadReport, kind: str, version: str, columns: T.StructType, mark: tuple | None, load: int | None = None, slices: list[int] | None = None) -> None:
+        """Publish a load and its watermark in one row; a load whose counts differ is only noted."""
         number = max((r["number"] for r in self.published()), default=0) + 1
-        row = (number, run_id, kind, load, version, source_rows, target_rows, status)
-        columns = "number bigint, run_id string, kind string, load bigint, version string, source_rows bigint, target_rows bigint, status string"
-        self.spark.createDataFrame([row], columns).write.mode("append").parquet(os.path.join(self.root, "published"))
-
-    def publish(self, run_id: str, job_id: int, landed: DataFrame, load: int, source_rows: int) -> LoadReport:
-        """The landed slices as a new target version, current only if it holds exactly the source's rows."""
-        backup, version = self.current_version(), self.version_dir(run_id)
-        landed.drop("slice_id").write.parquet(version)
-        check = reconcile_counts(self.spark, job_id, landed, self.spark.read.parquet(version)).first()
-        target_rows = int(check["target_rows"])
-        status = check["status"] if target_rows == source_rows else "WARNING"
-        self.record(run_id, "full", load, version, source_rows, target_rows, status)
-        return LoadReport(job_id, run_id, source_rows, target_rows, status, version if status == "SUCCESS" else backup)
+        mark = mark if report.status == "SUCCESS" else None
+        row = (number, report.run_id, kind, load, version, slices, columns.json(), report.source_rows, report.target_rows, report.status, mark)
+        self.spark.createDataFrame([row], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(self.root, "published"))
+
+    def _read(self, published) -> DataFrame:
+        columns = T.StructType.fromJson(json.loads(published["columns"]))
+        if published["slices"] is None:
+            return self.spark.read.schema(columns).parquet(published["version"])
+        with_slice = T.StructType([*columns.fields, T.StructField("slice_id", T.IntegerType())])
+        rows = self.spark.read.schema(with_slice).parquet(published["version"])
+        return rows.where(F.col("slice_id").isin(published["slices"])).select(columns.names)
 
     def read_current(self, key: str | None = None) -> DataFrame:
         """The published target. With ``key``, rows of later parts replace earlier rows of their key."""
         versions = self._current()
         if not versions:
             raise RuntimeError(f"nothing has been published under {self.root}")
-        out = self.spark.read.parquet(versions[0])
+        out = self._read(versions[0])
         for version in versions[1:]:
-            part = self.spark.read.parquet(version)
+            part = self._read(version)
             out = (out.join(part.select(key), key, "left_anti") if key else out).unionByName(part)
         return out
 
-    # -- watermarks -------------------------------------------------------------------
-    def write_watermark(self, row: tuple) -> None:
-        number = max(self._numbers("watermarks", "mark"), default=0) + 1
-        self.spark.createDataFrame([row], _empty_wm_schema()).write.parquet(os.path.join(self.root, "watermarks", f"mark={number}"))
-
     def read_watermark(self) -> DataFrame:
         """The newest watermark; no row before the first one."""
-        number = max(self._numbers("watermarks", "mark"), default=None)
-        if number is None:
-            return self.spark.createDataFrame([], _empty_wm_schema())
-        return self.spark.read.parquet(os.path.join(self.root, "watermarks", f"mark={number}"))
+        marks = [r["mark"] for r in self.published() if r["mark"] is not None]
+        return self.spark.createDataFrame(marks[-1:], _empty_wm_schema())
 
 
 def missing_slices(planned: DataFrame, landed: DataFrame, *key: str) -> DataFrame:
@@ -180,6 +176,23 @@ def missing_slices(planned: DataFrame, landed: DataFrame, *key: str) -> DataFram
     return per_slice.where((F.col("_bad") > 0) & (F.col("planned_rows") > 0)).select("slice_id", "planned_rows", "landed_rows")
 
 
+def changed_slices(planned: DataFrame, landed: DataFrame) -> tuple[list[int], list[int]]:
+    """All planned slices, and those whose landed rows differ from the planned ones.
+
+    Both sides have the same columns and slice_id. Row counts and sums of row hashes, which don't
+    depend on the order of rows, are compared per slice, so no keys are shuffled.
+    """
+
+    def sums(rows: DataFrame) -> DataFrame:
+        content = F.xxhash64(*[F.col(c) for c in planned.columns if c != "slice_id"])
+        again = F.xxhash64(content, F.lit(1)).cast("decimal(38,0)")
+        return rows.groupBy("slice_id").agg(F.struct(F.count(F.lit(1)), F.sum(content.cast("decimal(38,0)")), F.sum(again)).alias("sums"))
+
+    expected = {r["slice_id"]: tuple(r["sums"]) for r in sums(planned).collect()}
+    found = {r["slice_id"]: tuple(r["sums"]) for r in sums(landed).collect()}
+    return sorted(expected), sorted(s for s, of_slice in expected.items() if found.get(s) != of_slice)
+
+
 def full_load(
     spark: SparkSession,
     target: ReplicationTarget,
@@ -188,43 +201,38 @@ def full_load(
     job_id: int,
     column: str,
     ranges: list[SliceRange],
-    key: str,
     new_max=None,
     resume: bool = False,
 ) -> LoadReport:
-    """Sliced full load: land (or, on resume, complete) the slices, publish, reconcile,
-    then write the watermark as a first load.
+    """Sliced full load: land (or, on resume, complete) the slices, compare counts, then publish
+    them together with the watermark of a first load.
 
     With a new mark, rows that arrive above it during the load are left to the next one. A resume
-    goes on with the newest load unless that was published; ``key`` and the rows' content tell
-    which of its slices still equal the source.
+    goes on with the newest load unless that was published; the rows' content tells which of its
+    slices still equal the source.
     """
-    run_id = uuid.uuid4().hex[:12]
     if job is not None and new_max is not None:
         source = source.where(F.col(job.column).isNull() | (F.col(job.column) <= F.lit(new_max)))
     load, todo = target.load, []
-    resume = resume and load in target._numbers("slices", "load") and load not in {r["load"] for r in target.published()}
-    if resume:
-        content = F.xxhash64(*[F.col(c) for c in source.columns]).alias("_content")
-        planned = assign_slices(source, column, ranges).select(key, content, "slice_id")
-        landed = target.landed(source, load).select(key, content, "slice_id")
-        todo = [int(r["slice_id"]) for r in missing_slices(planned, landed, key, "_content").collect()]
+    begun = load in target._numbers("slices", "load")
+    if resume and begun:
+        slices, todo = changed_slices(assign_slices(source, column, ranges), target.landed(source, load))
         if todo:
             target.land_slices(source, column, ranges, only=todo, load=load)
-        ids = [r["slice_id"] for r in planned.select("slice_id").distinct().collect()]
-        landed = target.landed(source, load).where(F.col("slice_id").isin(ids))
     else:
-        load += 1
+        load += begun
         target.land_slices(source, column, ranges, load=load)
-        landed = target.landed(source, load)
-    source_rows = source.count()
-    report = target.publish(run_id, job_id, landed, load, source_rows)
-    report.reextracted = todo
-    if report.status == "SUCCESS":
-        if not resume:
-            _delete_own(spark, target.load_dir(load))
-        if job is not None and new_max is not None:
-            target.write_watermark(next_watermark(JobSpec(job.job_id, job.column, job.kind, None, False, None, None, {}), new_max))
+        slices = target._numbers(os.path.join("slices", f"load={load}"), "slice_id")
+    landed = target.landed(source, load).where(F.col("slice_id").isin(slices))
+    check = reconcile_counts(spark, job_id, source, landed).first()
+    report = LoadReport(job_id, uuid.uuid4().hex[:12], int(check["source_rows"]), int(check["target_rows"]), check["status"], reextracted=todo)
+    if report.source_rows != report.target_rows:
+        report.status = "WARNING"
+    mark = None
+    if job is not None and new_max is not None:
+        mark = next_watermark(JobSpec(job.job_id, job.column, job.kind, None, False, None, None, {}), new_max)
+    target.record(report, "full", target.load_dir(load), source.schema, mark, load, slices)
+    report.published = target.current_version()
     return report
 
 
@@ -236,18 +244,16 @@ def incremental_load(
     new_max,
     extract: DataFrame,
 ) -> tuple[LoadReport, DataFrame]:
-    """Add the extracted rows to the published target, reconcile exactly, and advance the
-    watermark only when the target holds at least the source's rows.
+    """Add the extracted rows to the published target and advance the watermark, both at once and
+    only when the target holds at least the source's rows.
 
     A source without any mark leaves the watermark as it is.
     """
     run_id = uuid.uuid4().hex[:12]
-    path = target.version_dir(run_id)
+    path = target.part_dir(run_id)
     extract.write.parquet(path)
     appended = spark.read.schema(extract.schema).parquet(path)
     check = reconcile_counts(spark, job.job_id, extract, appended).first()
     report = LoadReport(job.job_id, run_id, int(check["source_rows"]), int(check["target_rows"]), check["status"], path)
-    target.record(run_id, "part", None, path, report.source_rows, report.target_rows, report.status)
-    if report.status == "SUCCESS" and new_max is not None:
-        target.write_watermark(next_watermark(job, new_max))
+    target.record(report, "part", path, extract.schema, None if new_max is None else next_watermark(job, new_max))
     return report, appended

@@ -19,12 +19,12 @@ from pyspark.sql.functions import pandas_udf
 
 from tributary.llm.samples import bounded_sample, fold
 from tributary.llm.shingles import mix
-from tributary.llm.tables import read
+from tributary.llm.tables import read, saved
 
 PROFILE_SIZE = 400
 # Labelled texts per language from which profiles are learned.
 TRAINING_TEXTS = 3000
-GROUP_CHARS = 200_000
+GROUP_CHARS = 100_000
 UNKNOWN = "und"
 
 
@@ -139,8 +139,10 @@ def distance_limits(docs: DataFrame, profiles: dict[str, np.ndarray]) -> dict[st
     """
     known = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     found = bounded_sample(known, "doc_id", "lang", TRAINING_TEXTS).select("lang", language_of(F.col("text"), profiles).alias("found"))
-    limit = F.max("found.distance") + F.stddev_pop("found.distance")
-    return dict(found.where("found.lang = lang and found.distance < 1").groupBy("lang").agg(limit).collect())
+    # A condition on the rows would have a second Python process per task find the languages again.
+    near = F.when((F.col("found.lang") == F.col("lang")) & (F.col("found.distance") < 1), F.col("found.distance"))
+    limits = found.groupBy("lang").agg((F.max(near) + F.stddev_pop(near)).alias("limit")).collect()
+    return {r["lang"]: r["limit"] for r in limits if r["limit"] is not None}
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, tables_dir: str | None = None) -> DataFrame:
@@ -163,7 +165,8 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, tables_dir: str
             near = found["distance"] <= found["lang"].map(limits).fillna(-1.0)
             yield (found["distance"] < 1) & (near | (found["lang"] == label))
 
-    return docs.where(is_known("text", "lang"))
+    # Written here, so that few texts at a time are in a Python process.
+    return saved(spark, docs.where(is_known("text", "lang")), "known-languages")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

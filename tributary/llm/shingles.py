@@ -15,7 +15,7 @@ import numpy as np
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 # Texts are hashed in groups of about this many bytes, which bounds the working arrays.
-GROUP_BYTES = 1_000_000
+GROUP_BYTES = 250_000
 
 
 def _byte_values() -> np.ndarray:

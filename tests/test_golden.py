@@ -7,6 +7,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tributary.operators import cdc, slicing
 from tributary.operators.parsing import classify_lines
 from tributary.operators.watermarks import JobSpec, next_watermark
@@ -141,3 +143,29 @@ def test_keep_unicode(spark):
     lines = read_landing_lines(spark.createDataFrame(rows, "file_path string, line_number bigint, line string"))
     got = classify_lines(lines, [], "CUSTOMER", keep_unicode=True).first()
     assert (got["load_pass"], got["payload_json"]) == (1, '{"NAME":"Zoë"}')
+
+
+def test_classification_shuffles_digests_at_most_four_times(spark, small_dir):
+    from tributary.tables import read_table
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        batch = cdc.pending_batch(read_table(spark, small_dir, "prestage_log"), "CUSTOMER")
+        result = cdc.classify_batch(batch, read_table(spark, small_dir, "stage_rows")).select("record_sequence_id", "status")
+        result.collect()
+        plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = [line for line in plan if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
+    assert 0 < len(shuffles) <= 4
+
+
+def test_rows_without_payload_or_flag_equal_no_other_row(spark):
+    rows = [(1, None, "N"), (2, None, "N"), (3, "{}", None), (4, "{}", None), (5, "{}", "N"), (6, "{}", "N")]
+    batch = spark.createDataFrame(
+        [(seq, "S", "T", "K", None, payload, flag) for seq, payload, flag in rows],
+        "record_sequence_id bigint, source string, table_name string, table_key string, source_ts timestamp_ntz, payload_json string, deleted string",
+    )
+    stage = batch.where("record_sequence_id in (1, 3)").withColumn("status", F.lit("Completed"))
+    got = {r["record_sequence_id"]: r["status"] for r in cdc.classify_batch(batch, stage).collect()}
+    assert got == {1: "Completed", 2: "Completed", 3: "Completed", 4: "Completed", 5: "Passed_Dup_PreStg", 6: "Completed"}

@@ -13,7 +13,8 @@ each only on rows without an outcome yet:
 6. busy: the stage row is not yet taken by the consumer -> ``Deferred``
 7. everything else -> ``Completed``
 
-Equality follows SQL: a NULL never matches. Every per-group quantity is a
+Equality follows SQL: a NULL never matches. Payload and delete flag are compared
+through one digest, so payload texts are never a shuffle key. Every per-group quantity is a
 ``groupBy`` aggregate joined back on its key rather than a window, so partial
 aggregation runs map-side and a hot key is split by adaptive skew-join handling
 instead of landing whole in one task.
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["source", "table_name", "table_key"]
-CHANGE = KEY + ["payload_json", "deleted"]
+CHANGE = KEY + ["_content"]
 
 STAGE_COLUMNS = [
     "source",
@@ -123,20 +124,57 @@ def stage_for_batch(stage: DataFrame, batch: DataFrame) -> DataFrame:
     return stage.join(keys, KEY, "left_semi")
 
 
+def _content(own: Column) -> Column:
+    """Digest of payload and delete flag, equal exactly where both are. Rows with a NULL in either
+    equal no other row: they get ``own``, a text that no digest has."""
+    flagged = F.concat(F.length("deleted").cast("string"), F.lit(":"), F.col("deleted"), F.col("payload_json"))
+    return F.coalesce(F.sha2(flagged, 256), own, F.lit("batch"))
+
+
+def with_content(batch: DataFrame) -> DataFrame:
+    """Batch rows with ``_content``; each row without payload or delete flag is a change of its own."""
+    return batch.withColumn("_content", _content(F.concat(F.lit("batch "), F.col("record_sequence_id").cast("string"))))
+
+
 def change_facts(batch: DataFrame, stage: DataFrame) -> DataFrame:
-    """Per (K, payload, deleted): the latest arrival in the batch and whether stage holds it.
+    """Per change (K and content): its latest arrival in the batch, and what stage holds of it.
 
-    Batch and stage rows are unioned and aggregated once, so both facts cost a
-    single shuffle of pre-aggregated rows.
+    Batch and stage rows are unioned and aggregated once, as digests without their payloads.
+    ``_held_busy`` and ``_held_deleted`` are NULL where stage does not hold the change.
     """
-    b = batch.where(_all_not_null(CHANGE)).select(
-        *CHANGE, F.col("record_sequence_id").alias("_seq"), F.lit(False).alias("_is_stage")
+    waits = F.coalesce(F.col("status") != COMPLETED, F.lit(False))
+    gone = F.coalesce(F.col("deleted") == "Y", F.lit(False))
+    b = batch.select(*CHANGE, F.struct("record_sequence_id", "source_ts").alias("_arrival"))
+    s = stage.select(
+        *KEY,
+        _content(F.lit("stage")).alias("_content"),
+        F.col("source_ts").alias("_held_ts"),
+        waits.alias("_held_busy"),
+        gone.alias("_held_deleted"),
     )
-    s = stage.where(_all_not_null(CHANGE)).select(
-        *CHANGE, F.lit(None).cast("bigint").alias("_seq"), F.lit(True).alias("_is_stage")
+    return (
+        b.unionByName(s, allowMissingColumns=True)
+        .where(_all_not_null(KEY))
+        .groupBy(*CHANGE)
+        .agg(
+            F.max("_arrival").alias("_latest"),
+            F.max("_held_ts").alias("_held_ts"),
+            F.bool_or("_held_busy").alias("_held_busy"),
+            F.bool_or("_held_deleted").alias("_held_deleted"),
+        )
     )
-    return b.unionByName(s).groupBy(*CHANGE).agg(
-        F.max("_seq").alias("_latest_seq"), F.bool_or("_is_stage").alias("_in_stage")
+
+
+def key_facts(changes: DataFrame, protect_reverts: bool = False) -> DataFrame:
+    """Per K, from its changes: newest source_ts and first arrival among those that are still in
+    the running, and the newest source_ts, busy and soft-deleted state of its stage rows."""
+    running = F.lit(True) if protect_reverts else F.col("_held_busy").isNull()
+    return changes.groupBy(*KEY).agg(
+        F.max(F.when(running, F.col("_latest.source_ts"))).alias("_key_max_ts"),
+        F.min(F.when(running, F.col("_latest.record_sequence_id"))).alias("_key_min_seq"),
+        F.max("_held_ts").alias("_stage_ts"),
+        F.bool_or("_held_busy").alias("_stage_busy"),
+        F.bool_or("_held_deleted").alias("_stage_deleted"),
     )
 
 
@@ -154,28 +192,6 @@ def stage_key_facts(stage: DataFrame) -> DataFrame:
     )
 
 
-def _with_change_facts(batch: DataFrame, stage: DataFrame) -> DataFrame:
-    facts = change_facts(batch, stage)
-    joined = batch.join(facts, CHANGE, "left")
-    return joined.withColumns(
-        {
-            "_dup": F.coalesce(F.col("record_sequence_id") < F.col("_latest_seq"), F.lit(False)),
-            "_unchanged": F.coalesce(F.col("_in_stage"), F.lit(False)),
-        }
-    ).drop("_latest_seq", "_in_stage")
-
-
-def _key_rollup(flagged: DataFrame, remaining: Column) -> DataFrame:
-    return (
-        flagged.where(_all_not_null(KEY) & remaining)
-        .groupBy(*KEY)
-        .agg(
-            F.max("source_ts").alias("_key_max_ts"),
-            F.min("record_sequence_id").alias("_key_min_seq"),
-        )
-    )
-
-
 def classify_batch(
     batch: DataFrame,
     stage: DataFrame,
@@ -194,14 +210,24 @@ def classify_batch(
     aside as unchanged and the older B wins. ``protect_reverts`` runs the
     unchanged rule after the in-batch rule instead, so the revert to A keeps
     stage as it is.
+
+    Four shuffles at most: digests of batch and stage per change, the batch to them, the changes
+    per key, and the batch to those. Where the batch is small against stage, filter stage with
+    ``stage_for_batch`` first.
     """
     if mode not in ("latest", "fifo"):
         raise ValueError(f"mode must be 'latest' or 'fifo', not {mode!r}")
-    stage = stage_for_batch(stage, batch)
-    flagged = _with_change_facts(batch, stage)
-    remaining = ~F.col("_dup") if protect_reverts else ~F.col("_dup") & ~F.col("_unchanged")
-    flagged = flagged.join(_key_rollup(flagged, remaining), KEY, "left")
-    flagged = flagged.join(stage_key_facts(stage), KEY, "left")
+    changes = change_facts(with_content(batch), stage)
+    flagged = with_content(batch).join(changes, CHANGE, "left").join(key_facts(changes, protect_reverts), KEY, "left")
+    flagged = flagged.withColumns(
+        {
+            "_dup": F.coalesce(F.col("record_sequence_id") < F.col("_latest.record_sequence_id"), F.lit(False)),
+            "_unchanged": F.col("_held_busy").isNotNull(),
+            # The change's own stage time is part of its key's; both joins then read the same columns
+            # of ``changes``, so that Spark shuffles them once.
+            "_stage_ts": F.greatest("_stage_ts", "_held_ts"),
+        }
+    )
 
     if mode == "latest":
         in_batch_rule = F.col("source_ts") < F.col("_key_max_ts")
@@ -232,11 +258,10 @@ def classify_batch(
 
 def mark_batch_duplicates(batch: DataFrame) -> DataFrame:
     """Rows repeating a later arrival of the same K, payload and delete flag."""
-    latest = batch.where(_all_not_null(CHANGE)).groupBy(*CHANGE).agg(
-        F.max("record_sequence_id").alias("_latest_seq")
-    )
+    rows = with_content(batch)
+    latest = rows.where(_all_not_null(KEY)).groupBy(*CHANGE).agg(F.max("record_sequence_id").alias("_latest_seq"))
     return (
-        batch.join(latest, CHANGE)
+        rows.join(latest, CHANGE)
         .where(F.col("record_sequence_id") < F.col("_latest_seq"))
         .select("record_sequence_id", F.lit(DUP_PRESTG).alias("status"), F.lit(None).cast("bigint").alias("execution_id"))
     )
@@ -244,8 +269,8 @@ def mark_batch_duplicates(batch: DataFrame) -> DataFrame:
 
 def mark_unchanged(batch: DataFrame, stage: DataFrame) -> DataFrame:
     """Rows equal to some stage row on K, payload and delete flag."""
-    held = stage.where(_all_not_null(CHANGE)).select(*CHANGE)
-    return batch.join(held, CHANGE, "left_semi").select(
+    held = stage.select(*KEY, _content(F.lit("stage")).alias("_content"))
+    return with_content(batch).join(held, CHANGE, "left_semi").select(
         "record_sequence_id", F.lit(DUP_STG).alias("status")
     )
 

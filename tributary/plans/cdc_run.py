@@ -36,6 +36,7 @@ from tributary.operators.cdc import (
     merge_candidates,
     pending_batch,
     refresh_tables_present,
+    stage_for_batch,
     upsert_stage,
 )
 from tributary.operators.parsing import (
@@ -153,7 +154,7 @@ def run_cdc(
     cleared = refresh_tables_present(batch, s.refresh_tables)
     compared = wh.current_stage(exclude_txn=txn) if s.classify_against is None else s.classify_against
     stage_in = clear_tables(compared, s.object_name, cleared)
-    outcomes = classify_batch(batch, stage_in, s.mode, s.tombstones, s.protect_reverts)
+    outcomes = classify_batch(batch, stage_for_batch(stage_in, batch), s.mode, s.tombstones, s.protect_reverts)
     final = finalize_batch(outcomes, s.merge_succeeds)
     written = final.select(
         "record_sequence_id",

@@ -6,7 +6,6 @@ Every line, payload and key below is made up for the test.
 import datetime as dt
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from tributary.operators import cdc, slicing
@@ -163,8 +162,8 @@ def test_classification_shuffles_digests_at_most_four_times(spark, small_dir):
 def test_rows_without_payload_or_flag_equal_no_other_row(spark):
     rows = [(1, None, "N"), (2, None, "N"), (3, "{}", None), (4, "{}", None), (5, "{}", "N"), (6, "{}", "N")]
     batch = spark.createDataFrame(
-        [(seq, "S", "T", "K", None, payload, flag) for seq, payload, flag in rows],
-        "record_sequence_id bigint, source string, table_name string, table_key string, source_ts timestamp_ntz, payload_json string, deleted string",
+        [(seq, "S", "T", "K", None, payload, flag, "UnProcessed") for seq, payload, flag in rows],
+        "record_sequence_id bigint, source string, table_name string, table_key string, source_ts timestamp_ntz, payload_json string, deleted string, status string",
     )
     stage = batch.where("record_sequence_id in (1, 3)").withColumn("status", F.lit("Completed"))
     got = {r["record_sequence_id"]: r["status"] for r in cdc.classify_batch(batch, stage).collect()}

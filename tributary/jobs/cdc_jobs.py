@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.jobs.common import DEFAULT_OBJECT, DEFAULT_RUN_TS, DEFAULT_TXN_ID, tables
-from tributary.operators import audit
-from tributary.operators import cdc
+from tributary.operators import audit, cdc, history
 from tributary.plans import delivery
 from tributary.plans.cdc_run import RunSettings, feed_changes, fifo_drain, run_cdc
 from tributary.plans.warehouse import CdcWarehouse
@@ -314,3 +313,26 @@ def cdc_fifo_drain(
     return wh.read("stage", runs[-1])
 
 
+
+
+# ---------------------------------------------------------------------------
+# History and audits of the change log
+# ---------------------------------------------------------------------------
+
+
+def stage_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = datetime(2026, 4, 1)) -> DataFrame:
+    """Every record's state at an earlier time, rebuilt from the change log alone."""
+    (log,) = tables(spark, tables_dir, "prestage_log")
+    return history.stage_as_of(log, as_of)
+
+
+def stage_log_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose stage row is missing, differs from the last merged change or has no history."""
+    log, stage = tables(spark, tables_dir, "prestage_log", "stage_rows")
+    return history.stage_log_audit(log, stage)
+
+
+def field_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payload fields that each merged change altered, with old and new value."""
+    (log,) = tables(spark, tables_dir, "prestage_log")
+    return history.field_change_log(log)

@@ -12,12 +12,14 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.jobs.common import tables
 from tributary.operators import audit, catalog, slicing, watermarks
-from tributary.plans.replication import ReplicationTarget, full_load, incremental_load
+from tributary.plans.replication import LoadReport, ReplicationTarget, full_load, incremental_load
 from tributary.session import new_work_dir
 
 SOURCE = "ledger_entries"
@@ -193,18 +195,17 @@ def _full_job_spec(src: DataFrame, job_id: int, column: str) -> watermarks.JobSp
 ROWS_PER_SLICE = 5_000_000
 
 
-def run_full_load(
-    spark: SparkSession,
+def sliced_load(
+    target: ReplicationTarget,
     src: DataFrame,
-    root: str,
     job_id: int,
     column: str,
     n: int,
     resume: bool = False,
     mark_column: str | None = None,
     where: str | None = None,
-) -> ReplicationTarget:
-    """Sliced full load of ``src`` into ``root`` with rank-bucket ranges on ``column``.
+) -> LoadReport:
+    """Sliced full load of ``src`` into ``target`` with rank-bucket ranges on ``column``.
 
     With ``mark_column`` (an incremental job's first load) the job's watermark
     is written afterwards from that column's maximum read before extraction;
@@ -218,9 +219,13 @@ def run_full_load(
     if where:
         src = src.where(F.expr(f"({where})"))
     ranges = slicing.collect_ranges(slicing.disjoint_ranges(slicing.rank_bounds(src, column, n)))
+    return full_load(target.spark, target, src, spec, job_id, column, ranges, new_max, resume=resume)
+
+
+def run_full_load(spark: SparkSession, src: DataFrame, root: str, job_id: int, column: str, n: int, **options) -> ReplicationTarget:
+    """``sliced_load`` into the target under ``root``; an error where the count check fails."""
     target = ReplicationTarget(spark, root)
-    report = full_load(spark, target, src, spec, job_id, column, ranges, new_max, resume=resume)
-    if report.status != "SUCCESS":
+    if sliced_load(target, src, job_id, column, n, **options).status != "SUCCESS":
         raise RuntimeError(f"job {job_id}: count check failed, the backup stays published")
     return target
 
@@ -272,6 +277,12 @@ def replicate_table_incremental(spark: SparkSession, tables_dir: str, job_id: in
     return appended
 
 
+def _split_column(src: DataFrame, planned: str | None) -> str:
+    """The planned split column where the source has it, else the best one by its values."""
+    field = watermarks.resolve_column(src, planned) if planned else None
+    return field.name if field is not None else slicing.best_split_column(src)
+
+
 def replicate_job_group(
     spark: SparkSession,
     tables_dir: str,
@@ -315,10 +326,7 @@ def replicate_job_group(
             )
             report.append((job_id, "INCREMENTAL", spec.column, None, rep.source_rows, rep.target_rows, rep.status))
             continue
-        column = p["split_column"]
-        if column is None or watermarks.resolve_column(src, column) is None:
-            column = slicing.best_split_column(src)
-        column = watermarks.resolve_column(src, column).name
+        column = _split_column(src, p["split_column"])
         n = int(p["slice_count"] or -(-src.count() // ROWS_PER_SLICE) or 1)
         incremental = group_specs.get(job_id)
         mark = incremental.column if incremental is not None and p["load_kind"] == "INITIAL" else None
@@ -329,3 +337,41 @@ def replicate_job_group(
         report,
         "job_id bigint, load_kind string, split_column string, slice_count int, source_rows bigint, target_rows bigint, status string",
     )
+
+
+def replicate_reload_ledger(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Reload every job of the ledger table from scratch, whatever its watermark; one report row per job.
+
+    A load is sized by an exact count of the rows inside the job's filter or, without a filter, by
+    the catalog's statistics where they are fresh. A job that fails, say for a filter that the source
+    can't apply, is reported as ERROR, keeps its earlier target and doesn't stop the others. Targets
+    lie under ``root``, each in a folder named for its job.
+    """
+    src, jobs, stats, cat, vm = tables(spark, tables_dir, SOURCE, "repl_jobs", "table_stats", "catalog_columns", "view_map")
+    jobs = jobs.where(F.col("source_table") == SOURCE_TABLE)
+    plan = (
+        jobs.select("job_id", "source_db_type", "split_count", "incremental_column", "where_clause")
+        .join(catalog.table_load_plan(jobs, stats, vm, PLAN_AS_OF).select("job_id", "row_count", "needs_recount"), "job_id")
+        .join(catalog.split_column_from_catalog(jobs, cat, vm).select("job_id", "split_column"), "job_id")
+        .orderBy("job_id")
+        .collect()
+    )
+    root = root or new_work_dir(spark, "reload-ledger")
+    report = []
+    for p in plan:
+        where = (p["where_clause"] or "").strip() or None
+        counted = where is not None or p["needs_recount"]
+        try:
+            rows = src.where(F.expr(f"({where})")) if where else src
+            planned = rows.count() if counted else p["row_count"]
+            n = p["split_count"] or catalog.slice_count_for(planned, p["source_db_type"])
+            mark = (p["incremental_column"] or "").strip() or None
+            target = ReplicationTarget(spark, f"{root}/{p['job_id']}")
+            load = sliced_load(target, src, p["job_id"], _split_column(src, p["split_column"]), n, mark_column=mark, where=where)
+            report.append((p["job_id"], counted, planned, n, load.source_rows, load.target_rows, load.status))
+        except (PySparkException, Py4JJavaError):
+            report.append((p["job_id"], None, None, None, None, None, "ERROR"))
+    return spark.createDataFrame(
+        report,
+        "job_id bigint, counted boolean, planned_rows bigint, slice_count int, source_rows bigint, target_rows bigint, status string",
+    )

@@ -157,3 +157,38 @@ def table_load_plan(jobs: DataFrame, stats: DataFrame, view_map: DataFrame, as_o
         .cast("int")
         .alias("slice_count"),
     )
+
+
+def slice_count_for(rows: int, source_db_type: str) -> int:
+    """Slices of a load of so many rows."""
+    tiers, top = (TERADATA_TIERS, TERADATA_TOP) if source_db_type == "TERADATA" else (ORACLE_TIERS, ORACLE_TOP)
+    return next((count for bound, count in tiers if rows < bound), top)
+
+
+def replication_gaps(references: DataFrame, catalog: DataFrame, jobs: DataFrame, view_map: DataFrame, environment: str = "PROD") -> DataFrame:
+    """Catalog tables that queries read but no job replicates (NOT_REPLICATED), and the reverse (NOT_READ).
+
+    ``references`` are table_references rows. A name qualified with a schema, or with a view schema
+    in front of it, means that schema's table; an unqualified one means the table in every schema.
+    Each catalog table gets one row per way to name it, so references find it by a plain equi-join.
+    """
+    table = ["db_instance", "schema_name", "table_name"]
+    known = catalog.where(F.col("environment") == environment).select(*table).distinct()
+    views = view_map.select(F.col("view_schema_name").alias("qualifier"), F.col("db_schema_name").alias("schema_name"))
+    own = known.withColumn("qualifier", F.explode(F.array(F.lit(None), F.col("schema_name"))))
+    names = own.unionByName(known.join(views, "schema_name").select(*table, "qualifier"))
+    parts = F.split("table_name", r"\.")
+    read = references.select(
+        "query_id", F.try_element_at(parts, F.lit(-2)).alias("read_schema"), F.element_at(parts, -1).alias("read_table")
+    ).distinct()
+    found = names.join(read, (names["table_name"] == read["read_table"]) & names["qualifier"].eqNullSafe(read["read_schema"]))
+    queries = found.groupBy(*table).agg(F.count_distinct("query_id").alias("queries"))
+    replicated = (
+        with_base_schema(jobs.where(F.col("env") == environment), view_map)
+        .groupBy(F.col("source_db").alias("db_instance"), F.col("base_schema").alias("schema_name"), F.col("source_table").alias("table_name"))
+        .agg(F.count(F.lit(1)).alias("jobs"))
+    )
+    counted = known.join(queries, table, "left").join(replicated, table, "left").fillna(0, ["queries", "jobs"])
+    return counted.where((F.col("queries") == 0) != (F.col("jobs") == 0)).select(
+        *table, "queries", "jobs", F.when(F.col("jobs") == 0, "NOT_REPLICATED").otherwise("NOT_READ").alias("gap")
+    )

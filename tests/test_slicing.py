@@ -81,3 +81,25 @@ def test_choose_split_column_ranks(spark):
     )
     got = {r["column_name"]: (r["nulls"], r["distinct_values"], r["eligible"], r["rank"]) for r in slicing.choose_split_column(df).collect()}
     assert got == {"id": (0, 3, True, 1), "t": (0, 2, True, 2), "n": (1, 2, False, None), "d": (0, 2, True, 3)}
+
+
+@pytest.mark.parametrize("kind", ["bigint", "double", "decimal(20,2)", "date", "timestamp_ntz", "string"])
+def test_bounds_of_many_values_are_exact(spark, kind):
+    expr = {"date": "date_add(date'2026-01-01', cast(id % 3000 as int))", "timestamp_ntz": "timestampadd(MICROSECOND, id, timestamp_ntz'2026-01-01')"}
+    rows = spark.range(30_001).selectExpr("(id * 7919) % 30001 as id").selectExpr(f"cast({expr.get(kind, 'id')} as {kind}) as q")
+    values = [r["q"] for r in rows.collect()]
+    got = {r["bucket"]: (r["min_value"], r["max_value"], r["rows"]) for r in slicing.ntile_bounds(rows, "q", 7).collect()}
+    assert got == _brute_ntile(values, 7)
+    ranked = {r["bucket"]: r["rows"] for r in slicing.rank_bounds(rows, "q", 7).collect()}
+    assert sum(ranked.values()) == len(values) and len(ranked) == 7
+    if kind != "string":
+        assert slicing.value_histogram(rows, "q", slicing.edge_brackets(rows, "q", 7)).count() < 200
+
+
+def test_bounds_stay_exact_where_the_sketch_misses(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("id as q")
+    monkeypatch.setattr(slicing, "edge_brackets", lambda *_: [(10, 20), (900, 901)])
+    got = {r["bucket"]: (r["min_value"], r["max_value"], r["rows"]) for r in slicing.ntile_bounds(rows, "q", 3).collect()}
+    assert got == _brute_ntile(list(range(1000)), 3)
+    got = {r["bucket"]: (r["min_value"], r["max_value"], r["rows"]) for r in slicing.rank_bounds(rows, "q", 3).collect()}
+    assert got == _brute_rank(list(range(1000)), 3)

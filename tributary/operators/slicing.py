@@ -13,10 +13,15 @@ value histogram instead:
 
 so every value learns how many rows lie below it without funnelling the table
 through one task. Bucket edges are then read off with ordinary aggregates.
+
+Only values near a bucket edge matter for that. A quantile sketch brackets the edges first, and
+all values between two brackets are counted as one, so a unique column of a large table is neither
+sorted nor saved. Where a sketch missed an edge, the whole histogram decides.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +31,10 @@ from pyspark.sql import types as T
 from tributary.session import checkpoint_root
 
 VALUE = "value"
+UPPER = "upper"
+
+# Rank error of the sketch as a share of the rows is the inverse of this.
+SKETCH_ACCURACY = 10_000
 
 
 # ---------------------------------------------------------------------------
@@ -33,13 +42,39 @@ VALUE = "value"
 # ---------------------------------------------------------------------------
 
 
-def value_histogram(df: DataFrame, column: str) -> DataFrame:
+def edge_brackets(df: DataFrame, column: str, n: int) -> list[tuple]:
+    """For each inner edge of ``n`` equal buckets, two values between which it very likely lies.
+
+    One scan with a mergeable sketch; no brackets for types without one, such as text.
+    """
+    kind = df.schema[column].dataType
+    if n < 2 or not isinstance(kind, (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return []
+    margin = 2 / SKETCH_ACCURACY
+    shares = [min(max(b / n + side, 0.0), 1.0) for b in range(1, n) for side in (-margin, margin)]
+    values = df.agg(F.percentile_approx(F.col(column), shares, SKETCH_ACCURACY)).first()[0]
+    return list(zip(values[::2], values[1::2])) if values else []
+
+
+def value_histogram(df: DataFrame, column: str, brackets: Sequence[tuple] = ()) -> DataFrame:
     """Distinct non-NULL values of ``column`` with ``cnt`` (rows holding it),
-    ``below`` (rows with a smaller value) and ``n_rows`` (all non-NULL rows)."""
+    ``below`` (rows with a smaller value) and ``n_rows`` (all non-NULL rows).
+
+    With ``brackets``, in rising order, all values between two of them are one row, from ``value``
+    to ``upper``; otherwise both are the same.
+    """
     checkpoint_root(df.sparkSession)
-    hist = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias(VALUE)).agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
+    value = F.col(column)
+    gap, inside = None, None
+    for i, (low, high) in enumerate(brackets):
+        gap = (F if gap is None else gap).when(value < F.lit(low), F.lit(i)).when(value <= F.lit(high), F.lit(-1))
+    if gap is not None:
+        gap = gap.otherwise(F.lit(len(brackets)))
+        inside = F.when(gap == -1, value)
+    keys = [value.alias("_exact")] if gap is None else [gap.alias("_gap"), inside.alias("_exact")]
+    hist = df.where(value.isNotNull()).groupBy(*keys).agg(
+        F.min(value).alias(VALUE), F.max(value).alias(UPPER), F.count(F.lit(1)).alias("cnt")
+    ).select(VALUE, UPPER, "cnt")
     ranged = hist.orderBy(VALUE).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     totals = ranged.groupBy("_pid").agg(F.sum("cnt").alias("_part_rows"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -55,6 +90,7 @@ def value_histogram(df: DataFrame, column: str) -> DataFrame:
         ranged.join(F.broadcast(offsets), "_pid")
         .select(
             VALUE,
+            UPPER,
             "cnt",
             (F.col("_offset") + F.coalesce(F.sum("cnt").over(inside), F.lit(0))).alias("below"),
             "n_rows",
@@ -62,6 +98,20 @@ def value_histogram(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def edge_histogram(df: DataFrame, column: str, n: int, bucket_of: Callable[[Column], Column]) -> DataFrame:
+    """The value histogram, exact wherever a bucket ends and coarse between, with the first and last
+    bucket of each row's values. ``bucket_of`` gives the bucket of a 0-based row index."""
+
+    def with_buckets(brackets: list[tuple]) -> DataFrame:
+        ends = {"_first": bucket_of(F.col("below")).cast("int"), "_last": bucket_of(F.col("below") + F.col("cnt") - 1).cast("int")}
+        return value_histogram(df, column, brackets).withColumns(ends)
+
+    brackets = edge_brackets(df, column, n)
+    found = with_buckets(brackets)
+    missed = (F.col(VALUE) != F.col(UPPER)) & (F.col("_first") != F.col("_last"))
+    return with_buckets([]) if brackets and not found.where(missed).isEmpty() else found
+
+
 # ---------------------------------------------------------------------------
 # Bucket bounds
 # ---------------------------------------------------------------------------
@@ -76,37 +126,24 @@ def ntile_bounds(df: DataFrame, column: str, n: int) -> DataFrame:
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    h = value_histogram(df, column)
     q = F.floor(F.col("n_rows") / n)
     r = F.col("n_rows") - q * n
 
     def bucket_of(index: Column) -> Column:
-        # 0-based bucket of a 0-based row index.
         big = r * (q + 1)
         return F.when(index < big, F.floor(index / (q + 1))).otherwise(r + F.floor((index - big) / F.nullif(q, F.lit(0))))
 
-    spans = h.select(
+    per_bucket = edge_histogram(df, column, n, bucket_of).select(
         VALUE,
-        "cnt",
-        "below",
-        "n_rows",
+        UPPER,
         q.alias("q"),
         r.alias("r"),
-        bucket_of(F.col("below")).cast("int").alias("_first"),
-        bucket_of(F.col("below") + F.col("cnt") - 1).cast("int").alias("_last"),
-    )
-    per_bucket = spans.select(
-        VALUE,
-        "below",
-        "cnt",
-        "q",
-        "r",
         F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias("_b"),
     )
     size = F.col("q") + F.when(F.col("_b") < F.col("r"), 1).otherwise(0)
     return (
         per_bucket.groupBy("_b")
-        .agg(F.min(VALUE).alias("min_value"), F.max(VALUE).alias("max_value"), F.first(size).alias("rows"))
+        .agg(F.min(VALUE).alias("min_value"), F.max(UPPER).alias("max_value"), F.first(size).alias("rows"))
         .select((F.col("_b") + 1).cast("int").alias("bucket"), "min_value", "max_value", F.col("rows").cast("bigint").alias("rows"))
     )
 
@@ -119,10 +156,9 @@ def rank_bounds(df: DataFrame, column: str, n: int) -> DataFrame:
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    h = value_histogram(df, column)
-    bucket = F.floor(F.col("below") * n / F.col("n_rows")).cast("int")
-    return h.groupBy(bucket.alias("bucket")).agg(
-        F.min(VALUE).alias("min_value"), F.max(VALUE).alias("max_value"), F.sum("cnt").cast("bigint").alias("rows")
+    h = edge_histogram(df, column, n, lambda index: F.floor(index * n / F.col("n_rows")))
+    return h.groupBy(F.col("_first").alias("bucket")).agg(
+        F.min(VALUE).alias("min_value"), F.max(UPPER).alias("max_value"), F.sum("cnt").cast("bigint").alias("rows")
     )
 
 

@@ -9,6 +9,7 @@ object and can be overridden.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from tributary.operators.parsing import (
     replacement_rules,
 )
 from tributary.session import new_work_dir
+from tributary.sources import archives as archived
 from tributary.sources import envelope as env
 from tributary.sources import landing
 
@@ -140,6 +142,40 @@ def load_two_pass(spark: SparkSession, tables_dir: str, object_name: str = DEFAU
     return loaded_rows(classified)
 
 
+ARCHIVED_OBJECTS = ("CUSTOMER", "PRODUCT", "ORDER")
+
+
+def load_archived_changes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Changes that landed packed in archives (``landing_archives``), loaded in two passes per object.
+
+    Under ``root``: ``unpacked`` holds every member and line, ``members`` the members with their
+    number of lines, ``unreadable`` the archives that gave nothing and why, ``quarantine`` the lines
+    that neither pass accepts, and ``prestage_log`` the accepted changes, which are returned.
+    """
+    archives, replacements = tables(spark, tables_dir, "landing_archives", "text_replacements")
+    root = root or new_work_dir(spark, "archived-changes")
+
+    def written(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{root}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{root}/{name}")
+
+    unpacked = written("unpacked", archived.unpack_archives(archives))
+    written("unreadable", unpacked.where(F.col("reason").isNotNull()).select("archive_path", "reason"))
+    written("members", unpacked.where(F.col("reason").isNull()).groupBy("archive_path", "member_file").agg(F.count("line_number").alias("lines")))
+    # A line's file is its archive here, and its file name the member.
+    lines = unpacked.where(F.col("line_number").isNotNull()).select(
+        F.col("archive_path").alias("file_path"), F.col("member_file").alias("file_name"), "line_number", F.col("line").alias("full_string")
+    )
+    of_objects = [
+        classify_lines(landing.object_lines(lines, name), replacement_rules(replacements, name), name) for name in ARCHIVED_OBJECTS
+    ]
+    classified = written("classified", reduce(DataFrame.unionByName, of_objects))
+    names = {"file_path": "archive_path", "file_name": "member_file"}
+    written("quarantine", rejected_lines(classified).withColumnsRenamed(names))
+    changes = loaded_rows(classified).withColumnsRenamed(names)
+    return written("prestage_log", changes.select("archive_path", *[c for c in changes.columns if c != "archive_path"]))
+
+
 def assign_sequence(spark: SparkSession, tables_dir: str, object_name: str = DEFAULT_OBJECT) -> DataFrame:
     """Sequence ids for newly loaded rows, above every id in the change log."""
     (pre,) = tables(spark, tables_dir, "prestage_log")

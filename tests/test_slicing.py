@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tributary.operators import slicing
+from tributary.tables import read_table
 
 
 def _brute_ntile(values, n):
@@ -103,3 +104,14 @@ def test_bounds_stay_exact_where_the_sketch_misses(spark, monkeypatch):
     assert got == _brute_ntile(list(range(1000)), 3)
     got = {r["bucket"]: (r["min_value"], r["max_value"], r["rows"]) for r in slicing.rank_bounds(rows, "q", 3).collect()}
     assert got == _brute_rank(list(range(1000)), 3)
+
+
+def test_best_split_column_is_the_exactly_ranked_first(spark, odd_dir):
+    ledger = read_table(spark, odd_dir, "ledger_entries")
+    close = spark.range(20_000).selectExpr("id % 19990 as a", "cast(id % 19995 as string) as b", "id % 19995 as c", "nullif(id, 7) as d", "id % 9 as e")
+    for rows in (ledger, close, close.limit(0)):
+        first = slicing.choose_split_column(rows).where("rank = 1").first()["column_name"]
+        assert slicing.best_split_column(rows) == first
+    assert slicing.best_split_column(close) == "b"
+    with pytest.raises(ValueError):
+        slicing.best_split_column(close.select("d"))

@@ -35,6 +35,8 @@ UPPER = "upper"
 
 # Rank error of the sketch as a share of the rows is the inverse of this.
 SKETCH_ACCURACY = 10_000
+# Standard error of estimated distinct counts when a split column is chosen.
+SPLIT_ERROR = 0.01
 
 
 # ---------------------------------------------------------------------------
@@ -347,11 +349,21 @@ def approx_split_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def best_split_column(df: DataFrame) -> str:
-    """Name of the rank-1 column of ``choose_split_column``."""
-    row = choose_split_column(df).where(F.col("rank") == 1).select("column_name").first()
-    if row is None:
+    """Name of the rank-1 column of ``choose_split_column``, without exact counts of every column.
+
+    One scan estimates all distinct counts with mergeable sketches. Only columns whose estimate is
+    within the sketches' error of the best are then counted exactly, each on its own.
+    """
+    estimates = _profile(df, lambda c: F.approx_count_distinct(c, SPLIT_ERROR)).where(F.col("_typed") & (F.col("nulls") == 0))
+    found = estimates.orderBy("position").select("column_name", "distinct_values").collect()
+    if not found:
         raise ValueError("no column is fit to split the table")
-    return row["column_name"]
+    # Both estimates may be off, by five standard errors at most for all practical purposes.
+    close = max(r["distinct_values"] for r in found) * (1 - 5 * SPLIT_ERROR) / (1 + 5 * SPLIT_ERROR)
+    rivals = [r["column_name"] for r in found if r["distinct_values"] >= close]
+    if len(rivals) == 1:
+        return rivals[0]
+    return max(rivals, key=lambda name: df.select(name).distinct().count())
 
 
 def split_plan(df: DataFrame, n: int, column: str | None = None) -> DataFrame:

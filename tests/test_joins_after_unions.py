@@ -2,10 +2,11 @@
 
 import pytest
 
-from tributary.jobs import cdc_jobs
+from tributary.jobs import cdc_jobs, landing_jobs
 
 JOBS = [
     cdc_jobs.cdc_load_object,
+    landing_jobs.file_log,
 ]
 
 

@@ -7,6 +7,7 @@ from tributary.jobs import cdc_jobs, landing_jobs
 JOBS = [
     cdc_jobs.cdc_load_object,
     landing_jobs.file_log,
+    cdc_jobs.execution_log,
 ]
 
 

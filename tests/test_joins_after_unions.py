@@ -8,6 +8,7 @@ JOBS = [
     cdc_jobs.cdc_load_object,
     landing_jobs.file_log,
     cdc_jobs.execution_log,
+    landing_jobs.landing_counts,
 ]
 
 

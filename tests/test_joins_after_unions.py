@@ -9,6 +9,7 @@ JOBS = [
     landing_jobs.file_log,
     cdc_jobs.execution_log,
     landing_jobs.landing_counts,
+    cdc_jobs.object_counts,
 ]
 
 

@@ -10,6 +10,7 @@ JOBS = [
     cdc_jobs.execution_log,
     landing_jobs.landing_counts,
     cdc_jobs.object_counts,
+    landing_jobs.pass_counts,
 ]
 
 

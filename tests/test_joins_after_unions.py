@@ -11,6 +11,7 @@ JOBS = [
     landing_jobs.landing_counts,
     cdc_jobs.object_counts,
     landing_jobs.pass_counts,
+    cdc_jobs.record_lineage,
 ]
 
 

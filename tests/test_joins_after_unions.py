@@ -12,6 +12,7 @@ JOBS = [
     cdc_jobs.object_counts,
     landing_jobs.pass_counts,
     cdc_jobs.record_lineage,
+    landing_jobs.rejected_records,
 ]
 
 

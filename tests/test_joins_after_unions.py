@@ -13,6 +13,7 @@ JOBS = [
     landing_jobs.pass_counts,
     cdc_jobs.record_lineage,
     landing_jobs.rejected_records,
+    cdc_jobs.run_summary,
 ]
 
 

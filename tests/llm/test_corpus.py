@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -160,6 +161,22 @@ def test_language_of_held_out_texts(spark):
     assert language.drop_unknown_languages(spark, empty(docs)).count() == 0
 
 
+def test_languages_are_learned_from_all_labelled_texts(spark):
+    rng = random.Random(21)
+    texts = [words(rng, 4, "abcdefgh") + "  " for _ in range(9000)]
+    docs = spark.createDataFrame([(i, t, "l") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    learned = [" " + t for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 5]
+    _, grams, counts = language.ngram_counts(learned)
+    totals = pd.DataFrame({"gram": grams, "n": counts}).groupby("gram", as_index=False).sum().sort_values(["n", "gram"], ascending=[False, True])
+    profiles = language.profiles_of(docs)
+    assert profiles["l"].tolist() == totals["gram"].tolist()[: language.PROFILE_SIZE]
+
+    found = docs.withColumn("found", language.language_of(docs.text, profiles))
+    far = language.nearest(texts, profiles)["distance"]
+    (limit,) = language.distance_limits(found).collect()
+    assert limit["near_lang"] == "l" and abs(limit["limit"] - far.max() - far.std(ddof=0)) < 1e-9
+
+
 def test_texts_of_unlearned_languages_go(spark):
     rng = random.Random(6)
     # Made-up languages; the last three kinds of text have no labelled examples.

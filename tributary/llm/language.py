@@ -8,6 +8,7 @@ most frequent n-grams is from its rank in the profile.
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -17,14 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from tributary.llm.samples import bounded_sample, fold
+from tributary.llm.samples import fold
 from tributary.llm.shingles import mix
 from tributary.llm.tables import read, saved
 
 PROFILE_SIZE = 400
-# Labelled texts per language from which profiles are learned.
-TRAINING_TEXTS = 3000
 GROUP_CHARS = 100_000
+# Counts of n-grams that a task holds before it passes on their sums.
+HELD_COUNTS = 2_000_000
 UNKNOWN = "und"
 
 
@@ -67,12 +68,22 @@ def ngram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def learn_profiles(examples: DataFrame, size: int = PROFILE_SIZE) -> dict[str, np.ndarray]:
     """The most frequent n-grams of each language, by rank, from rows (text, lang)."""
 
+    def sums(held: dict[str, list[pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+        for lang, counts in held.items():
+            yield pd.concat(counts).groupby("gram", as_index=False).sum().assign(lang=lang)
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = defaultdict(list), 0
         for batch in batches:
             for lang, rows in batch.groupby("lang"):
                 for group in _groups(rows["text"]):
                     _, grams, counts = ngram_counts(group)
-                    yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts}).groupby(["lang", "gram"], as_index=False).sum()
+                    held[lang].append(pd.DataFrame({"gram": grams, "n": counts}))
+                    size += len(grams)
+                    if size > HELD_COUNTS:
+                        yield from sums(held)
+                        held, size = defaultdict(list), 0
+        yield from sums(held)
 
     totals = examples.select("text", "lang").mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
@@ -126,23 +137,20 @@ def language_of(text: Column, profiles: dict[str, np.ndarray]) -> Column:
 
 
 def profiles_of(docs: DataFrame, folds: int = 5) -> dict[str, np.ndarray]:
-    """Profiles from a bounded sample of the documents that have a language, leaving out fold 0."""
-    known = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (fold(F.col("doc_id"), folds) != 0))
-    return learn_profiles(bounded_sample(known, "doc_id", "lang", TRAINING_TEXTS))
+    """Profiles from all documents that have a text and a language, leaving out fold 0."""
+    return learn_profiles(docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (fold(F.col("doc_id"), folds) != 0)))
 
 
-def distance_limits(docs: DataFrame, profiles: dict[str, np.ndarray]) -> dict[str, float]:
-    """How far texts of each language may be from its profile.
+def distance_limits(found: DataFrame) -> DataFrame:
+    """How far texts of each language may be from its profile: rows (near_lang, limit).
 
-    That is the greatest distance in a bounded sample of rightly recognised labelled texts, and
-    one standard deviation more, as other texts can lie a little further out.
+    ``found`` has each text's label ``lang`` and what ``language_of`` gives for it as ``found``.
+    The limit is the greatest distance of all rightly recognised labelled texts, and one standard
+    deviation more, as texts without a label can lie a little further out.
     """
-    known = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    found = bounded_sample(known, "doc_id", "lang", TRAINING_TEXTS).select("lang", language_of(F.col("text"), profiles).alias("found"))
-    # A condition on the rows would have a second Python process per task find the languages again.
-    near = F.when((F.col("found.lang") == F.col("lang")) & (F.col("found.distance") < 1), F.col("found.distance"))
-    limits = found.groupBy("lang").agg((F.max(near) + F.stddev_pop(near)).alias("limit")).collect()
-    return {r["lang"]: r["limit"] for r in limits if r["limit"] is not None}
+    right = found.where((F.col("found.lang") == F.col("lang")) & (F.col("found.distance") < 1))
+    distance = F.col("found.distance")
+    return right.groupBy(F.col("lang").alias("near_lang")).agg((F.max(distance) + F.stddev_pop(distance)).alias("limit"))
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, tables_dir: str | None = None) -> DataFrame:
@@ -155,18 +163,11 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, tables_dir: str
     profiles = profiles_of(docs)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    limits = distance_limits(docs, profiles)
-
-    # One function decides, as Spark would run language_of again for each part of a condition.
-    @pandas_udf("boolean")
-    def is_known(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for text, label in batches:
-            found = nearest(text, profiles)
-            near = found["distance"] <= found["lang"].map(limits).fillna(-1.0)
-            yield (found["distance"] < 1) & (near | (found["lang"] == label))
-
-    # Written here, so that few texts at a time are in a Python process.
-    return saved(spark, docs.where(is_known("text", "lang")), "known-languages")
+    # Written first: limits and conditions read the languages, which would else be found again for each.
+    found = saved(spark, docs.withColumn("found", language_of(F.col("text"), profiles)), "found-languages")
+    near = found.join(F.broadcast(distance_limits(found)), F.col("found.lang") == F.col("near_lang"), "left")
+    agrees = F.col("found.lang") == F.col("lang")
+    return near.where((F.col("found.distance") < 1) & ((F.col("found.distance") <= F.col("limit")) | agrees)).select(docs.columns)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ JOBS = [
     cdc_jobs.record_lineage,
     landing_jobs.rejected_records,
     cdc_jobs.run_summary,
+    cdc_jobs.cdc_multi_object_load,
 ]
 
 

@@ -401,6 +401,25 @@ def test_near_copies_and_shared_passages_keep_their_text(spark):
     assert got == dict(enumerate(texts))
 
 
+def test_repeated_boxes_go_inside_marked_articles(spark):
+    rng = random.Random(21)
+    box, passage, quote, own = words(rng, 20), words(rng, 15), words(rng, 12), [words(rng, 40) for _ in range(6)]
+    heading = "Never miss news"
+    rows, want = [], {}
+    for i in range(3):
+        first, second = own[i], f"{own[i + 3]} {quote} end"
+        sign_up = f"<div><h3>{heading}</h3><div><p>{box}</div></div>"
+        # The second text lies in a box of its own that only quotes what other pages have.
+        rows.append((i, f"http://a.example/{i}", f"<article><p>{first}</p>{sign_up}<p>{passage}</p><div><p>{second}</p></div></article>"))
+        want[i] = f"{first}\n\n{passage}\n\n{second}"
+    # The same box on one page of another host, and in two copies of one page, is no boilerplate.
+    for i, host in ((7, "b"), (8, "c"), (9, "c")):
+        rows.append((i, f"http://{host}.example/{i}", f"<main><p>{own[0]}</p><div>{box}</div></main>"))
+        want[i] = f"{own[0]}\n\n{box}"
+    got = {r["page_id"]: r["text"] for r in main_text.main_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == want
+
+
 def test_pipeline_runs_over_odd_rows(spark, odd_dir):
     import corpus_pipeline
 
